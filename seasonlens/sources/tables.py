@@ -41,3 +41,16 @@ def market_size(spark: SparkSession, root: str) -> DataFrame:
 
 def order_redelivery(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "order_redelivery")
+
+
+def stream_table(spark: SparkSession, root: str, name: str, files_per_batch: int = 1) -> DataFrame:
+    """Read table ``name`` as a file stream; new files arriving in its folder become new batches.
+
+    A table stored as a folder is streamed as such; a table stored as a single
+    file is streamed from the table folder, filtered to that file name.
+    """
+    path = table_path(root, name)
+    reader = spark.readStream.schema(TABLES[name]).option("maxFilesPerTrigger", files_per_batch)
+    if os.path.isdir(path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", os.path.basename(path)).parquet(root)
