@@ -132,3 +132,72 @@ def campaign_reach_by_status(spark: SparkSession, root: str, settings: Settings
     """Exposed customers per campaign, season and status."""
     base, _, _ = _base(spark, root, settings)
     return ops.campaign_reach_by_status(ops.exposures(base, settings))
+
+
+REPORT_COLUMNS = "section string, scope string, series string, period string, value double"
+
+
+def _long(df: DataFrame, section: str, scope, period, series: list[str]) -> DataFrame:
+    """Stack ``series`` columns of ``df`` into (section, scope, series, period, value) rows."""
+    stacked = F.explode(F.array(*[F.struct(F.lit(s).alias("series"), F.col(s).cast("double").alias("value")) for s in series]))
+    return df.select(
+        F.lit(section).alias("section"),
+        scope.cast("string").alias("scope"),
+        period.cast("string").alias("period"),
+        stacked.alias("x"),
+    ).select("section", "scope", F.col("x.series").alias("series"), "period", F.col("x.value").alias("value"))
+
+
+def campaign_report(
+    lines: DataFrame, contacts: DataFrame, census: DataFrame, season: int | None = None, settings: Settings = DEFAULT
+) -> DataFrame:
+    """Every series of the campaign-effectiveness report as one long table.
+
+    Sections: status overview, quantity by status, territory KPIs, campaign
+    exposure, reach by territory and by status, and the monthly contact bars
+    of ``season`` (default: the latest report season).
+    """
+    if season is not None:
+        lines = lines.filter(F.col("season") <= season)
+    base, first, last = build_campaign_base(lines, contacts, settings)
+    season = season or last
+    exposed = ops.exposures(base, settings)
+    kpis = ops.territory_kpis(ops.territory_rollup(base, levels=("region", "area")), ops.market_areas(census, lines))
+    kpi_series = [c for c in kpis.columns if c.startswith("pct_") or c.endswith("_growth")]
+    exposure = ops.campaign_exposure(exposed, first, last, settings)
+    reach = ops.campaign_reach_by_territory(exposed)
+    by_status = ops.campaign_reach_by_status(exposed)
+    customer = contact_ops.customer_contacts(contacts, settings).filter(F.col("season") == season)
+    monthly = (
+        contact_ops.occurrences(customer.withColumn("month", F.month("contact_day")), settings, keep=("month",))
+        .groupBy("month", "label")
+        .agg(F.count(F.lit(1)).alias("contacts"))
+    )
+    parts = [
+        _long(ops.status_totals(base, first, last).withColumnRenamed("value", "v"), "overview", F.col("series"), F.col("season"), ["v"]),
+        _long(ops.quantity_by_status(base), "quantity_by_status", F.col("status"), F.col("season"), ["customers", "clients", "quantity"]),
+        _long(kpis, "territory_kpis", F.concat_ws(":", "level", "territory"), F.col("season"), kpi_series),
+        _long(exposure, "campaign_exposure", F.col("campaign"), F.col("season"), [c for c in exposure.columns if c not in ("campaign", "season")]),
+        _long(reach, "campaign_reach_by_territory", F.concat_ws(":", "campaign", "level", F.coalesce("region", F.lit("")), F.coalesce("sales_area", F.lit(""))), F.col("season"), ["exposed", "eff"]),
+        _long(by_status, "campaign_reach_by_status", F.concat_ws(":", "campaign", "status"), F.col("season"), ["exposed"]),
+        _long(monthly, "monthly_contacts", F.col("label"), F.col("month"), ["contacts"]),
+    ]
+    report = parts[0]
+    for p in parts[1:]:
+        report = report.unionByName(p)
+    return report.withColumn("series", F.when(F.col("section") == "overview", F.col("scope")).otherwise(F.col("series"))).withColumn(
+        "scope", F.when(F.col("section") == "overview", F.lit("all")).otherwise(F.col("scope"))
+    )
+
+
+def campaign_report_job(spark: SparkSession, root: str, season: int | None = None, settings: Settings = DEFAULT) -> DataFrame:
+    """Build the campaign report for ``season`` and store it as one table below the session's job folder."""
+    import hashlib
+
+    from seasonlens.session import job_path
+    from seasonlens.sources.sinks import replace_table
+
+    out = job_path(spark, f"campaign_report-{hashlib.sha1(root.encode()).hexdigest()[:10]}")
+    report = campaign_report(tables.order_lines(spark, root), tables.contacts(spark, root), tables.market_size(spark, root), season, settings)
+    replace_table(report, out)
+    return spark.read.schema(REPORT_COLUMNS).parquet(out)
