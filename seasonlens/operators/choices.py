@@ -1,22 +1,23 @@
 """What a customer chose in a season: top items, home territory, timing, item lists, size band.
 
-Every builder returns one row per (customer, season) and is attached to the
-following target season with ``attach_previous``.  Item-level totals are
-aggregated first (map-side combined), so a customer with a huge number of
-lines produces no more rows than its distinct products, retailers or months.
+All builders read purchase-cube rows (see ``seasonlens.operators.cube``) and
+return one row per (customer, season), attached to the following target season
+with ``attach_previous``.  ``season_profile`` computes the top product,
+retailer and month, the home region and area and the purchase timing in one
+pass: every cube row is expanded into one item per choice, the items are
+totalled, and a second aggregation picks each choice, so the whole profile costs
+two shuffles of already aggregated data.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from seasonlens.config import DEFAULT, Settings
-from seasonlens.functions.dates import days_into_season, parse_dmy
-from seasonlens.functions.text import trim_to_null
-
 KEY = ["customer_id", "season"]
 
+PROFILE_KINDS = ("product", "retailer", "month", "region", "area", "timing")
+
 
 def attach_previous(targets: DataFrame, per_season: DataFrame, key: str = "customer_id") -> DataFrame:
     """Joins season ``y - 1`` of ``per_season`` to each target row of season ``y``."""
@@ -24,70 +25,67 @@ def attach_previous(targets: DataFrame, per_season: DataFrame, key: str = "custo
     return targets.join(shifted, [key, "season"], "left")
 
 
-def top_choices(focus: DataFrame, key: str = "customer_id") -> DataFrame:
-    """Top product, retailer and calendar month by summed quantity, with those sums.
+def _item(kind: str) -> Column:
+    text, number = {
+        "product": (F.col("product"), F.lit(None)),
+        "retailer": (F.col("retailer_id"), F.lit(None)),
+        "month": (F.lit(None), F.col("month")),
+        "region": (F.col("region"), F.lit(None)),
+        "area": (F.col("sales_area"), F.lit(None)),
+        "timing": (F.lit(None), F.lit(None)),
+    }[kind]
+    return F.struct(F.lit(kind).alias("kind"), text.cast("string").alias("item"), number.cast("int").alias("month"))
 
-    Product and retailer ties go to the larger text, month ties to the later
-    month.  Unparseable dates are left out of the month choice.  The three
-    choices share one scan: each line is expanded into its three items, the items
-    are totalled, and one more aggregation picks the maxima.
-    """
-    month = F.month(parse_dmy("order_date"))
-    items = focus.select(
-        key,
-        "season",
-        "quantity",
-        F.explode(
-            F.array(
-                F.struct(F.lit("product").alias("kind"), F.col("product").alias("item"), F.lit(None).cast("int").alias("month")),
-                F.struct(F.lit("retailer").alias("kind"), F.col("retailer_id").alias("item"), F.lit(None).cast("int").alias("month")),
-                F.struct(F.lit("month").alias("kind"), F.lit(None).cast("string").alias("item"), month.alias("month")),
-            )
-        ).alias("x"),
-    ).select(key, "season", "quantity", "x.kind", "x.item", "x.month")
-    items = items.filter((F.col("kind") != "month") | F.col("month").isNotNull())
-    totals = items.groupBy(key, "season", "kind", "item", "month").agg(F.sum("quantity").alias("qty"))
-
-    def best(kind: str, value: str):
-        on = F.col("kind") == kind
-        return (
-            F.max_by(F.when(on, F.col(value)), F.when(on, F.struct("qty", value))),
-            F.max(F.when(on, F.col("qty"))),
-        )
-
-    p, pq = best("product", "item")
-    r, rq = best("retailer", "item")
-    m, mq = best("month", "month")
-    return totals.groupBy(key, "season").agg(
-        p.alias("top_product"),
-        pq.alias("top_product_qty"),
-        r.alias("top_retailer"),
-        rq.alias("top_retailer_qty"),
-        m.cast("int").alias("top_month"),
-        mq.alias("top_month_qty"),
-    )
 
+def season_profile(cube: DataFrame, kinds: tuple = PROFILE_KINDS, key: str = "customer_id") -> DataFrame:
+    """Per (customer, season) the requested choices.
 
-def home_territory(focus: DataFrame, key: str = "customer_id") -> DataFrame:
-    """Region and trimmed sales area on most lines; ties to the smallest text, blanks ignored."""
-    return focus.groupBy(key, "season").agg(
-        F.mode(F.col("region"), deterministic=True).alias("home_region"),
-        F.mode(trim_to_null("sales_area"), deterministic=True).alias("home_area"),
-    )
-
-
-def purchase_timing(focus: DataFrame, settings: Settings = DEFAULT, key: str = "customer_id") -> DataFrame:
-    """Mean and latest day of the season on which orders were placed (dated lines only)."""
-    day = days_into_season(parse_dmy("order_date"), F.col("season"), settings.season_start_month)
-    return focus.groupBy(key, "season").agg(
-        F.avg(day).alias("mean_day"), F.max(day).cast("int").alias("max_day")
+    product, retailer, month: largest summed quantity (``top_*`` and
+    ``top_*_qty``); ties go to the larger product or retailer text and the
+    later month; months of unparseable dates are left out.  region, area:
+    most lines (``home_region``, ``home_area``), NULLs ignored, ties to the
+    smaller text.  timing: mean and latest day within the season of dated
+    lines (``mean_day``, ``max_day``).
+    """
+    items = cube.select(
+        key, "season", "quantity", "lines", "day_sum", "day_n", "day_max", F.explode(F.array(*[_item(k) for k in kinds])).alias("x")
+    ).select(key, "season", "quantity", "lines", "day_sum", "day_n", "day_max", "x.kind", "x.item", "x.month")
+    present = (F.col("kind") == "timing") | F.col("item").isNotNull() | F.col("month").isNotNull()
+    totals = items.filter(present).groupBy(key, "season", "kind", "item", "month").agg(
+        F.sum("quantity").alias("qty"),
+        F.sum("lines").alias("n"),
+        F.sum("day_sum").alias("day_sum"),
+        F.sum("day_n").alias("day_n"),
+        F.max("day_max").alias("day_max"),
     )
 
-
-def item_lists(focus: DataFrame, key: str = "customer_id") -> DataFrame:
+    def on(kind: str) -> Column:
+        return F.col("kind") == kind
+
+    aggs: list[Column] = []
+    for kind, name in (("product", "top_product"), ("retailer", "top_retailer")):
+        if kind in kinds:
+            aggs.append(F.max_by(F.when(on(kind), F.col("item")), F.when(on(kind), F.struct("qty", "item"))).alias(name))
+            aggs.append(F.max(F.when(on(kind), F.col("qty"))).alias(f"{name}_qty"))
+    if "month" in kinds:
+        aggs.append(F.max_by(F.when(on("month"), F.col("month")), F.when(on("month"), F.struct("qty", "month"))).cast("int").alias("top_month"))
+        aggs.append(F.max(F.when(on("month"), F.col("qty"))).alias("top_month_qty"))
+    for kind, name in (("region", "home_region"), ("area", "home_area")):
+        if kind in kinds:
+            order = F.struct((-F.col("n")).alias("m"), F.col("item").alias("i"))
+            aggs.append(F.min_by(F.when(on(kind), F.col("item")), F.when(on(kind), order)).alias(name))
+    if "timing" in kinds:
+        day_sum = F.max(F.when(on("timing"), F.col("day_sum")))
+        day_n = F.max(F.when(on("timing"), F.col("day_n")))
+        aggs.append(F.try_divide(day_sum.cast("double"), F.nullif(day_n, F.lit(0)).cast("double")).alias("mean_day"))
+        aggs.append(F.max(F.when(on("timing"), F.col("day_max"))).cast("int").alias("max_day"))
+    return totals.groupBy(key, "season").agg(*aggs)
+
+
+def item_lists(cube: DataFrame, key: str = "customer_id") -> DataFrame:
     """Products of the season, each with its line count and quantity, sorted by product."""
-    per_item = focus.groupBy(key, "season", "product").agg(
-        F.count(F.lit(1)).alias("lines"), F.sum("quantity").alias("quantity")
+    per_item = cube.groupBy(key, "season", "product").agg(
+        F.sum("lines").alias("lines"), F.sum("quantity").alias("quantity")
     )
     return per_item.groupBy(key, "season").agg(
         F.sort_array(F.collect_list(F.struct("product", "lines", "quantity"))).alias("items")
@@ -97,9 +95,10 @@ def item_lists(focus: DataFrame, key: str = "customer_id") -> DataFrame:
 def quartiles(rows: DataFrame, column: str, exact: bool = True) -> tuple[float, float]:
     """The 25th and 75th percentiles of ``column``: two scalars taken to the driver.
 
-    ``exact`` uses linear interpolation between neighbouring ranks; otherwise a
-    quantile sketch with a rank error far below one percent is used, whose
-    memory does not grow with the input.
+    ``exact`` interpolates linearly between neighbouring ranks (Spark keeps a
+    count per distinct value, merged across partitions); otherwise a quantile
+    sketch with a rank error far below one percent is used, whose memory does
+    not grow with the input.
     """
     if exact:
         q = F.percentile(F.col(column), [0.25, 0.75])

@@ -14,9 +14,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from seasonlens.config import DEFAULT, Settings
-from seasonlens.operators import choices, history
-from seasonlens.operators.panel import dense_panel, season_totals
+from seasonlens.operators import history
+from seasonlens.operators.cube import cube_totals
+from seasonlens.operators.panel import dense_panel
 
 
 def mean_max(measure: str, lags: int, prefix: str) -> dict[str, Column]:
@@ -49,14 +49,6 @@ def customer_block(snapshot_rows: DataFrame, lags: int) -> DataFrame:
     return snapshot_rows.select("customer_id", "season", F.col("label").cast("int").alias("label"), *[c.alias(n) for n, c in cols.items()])
 
 
-def season_profile(focus: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
-    """Per (customer, season): top choices, home territory and purchase timing in one row."""
-    top = choices.top_choices(focus)
-    home = choices.home_territory(focus)
-    timing = choices.purchase_timing(focus, settings)
-    return top.join(home, choices.KEY).join(timing, choices.KEY)
-
-
 def non_focus_history(targets: DataFrame, other_totals: DataFrame, first: int, lags: int) -> DataFrame:
     """Non-focus quantity and lines of each target row over its lag seasons (not before ``first``)."""
     other = other_totals.withColumnRenamed("season", "bought")
@@ -72,8 +64,9 @@ def non_focus_history(targets: DataFrame, other_totals: DataFrame, first: int, l
     )
 
 
-def retailer_panel(focus: DataFrame, first: int, last: int) -> DataFrame:
-    totals = season_totals(focus, "retailer_id", {"customers": "customer_id"})
+def retailer_panel(focus_cube: DataFrame, first: int, last: int) -> DataFrame:
+    """Dense retailer x season panel of focus purchases with distinct customers, from cube rows."""
+    totals = cube_totals(focus_cube, "retailer_id", {"customers": "customer_id"})
     return dense_panel(totals, "retailer_id", first, last)
 
 

@@ -18,6 +18,7 @@ from seasonlens.operators import choices, history
 from seasonlens.operators.lifecycle import lifecycle_status, market_summary as _market_summary
 from seasonlens.operators.lifecycle import status_summary as _status_summary
 from seasonlens.operators.lines import focus_lines, keyed, non_focus_lines, season_bounds
+from seasonlens.operators.cube import cube_totals, focus_part, other_part, purchase_cube
 from seasonlens.operators.panel import dense_panel, season_matrix, season_totals
 from seasonlens.sources import tables
 
@@ -26,13 +27,30 @@ PANEL_MEASURES = {"qty": "quantity", "lines": "lines", "products": "products", "
 
 @dataclass
 class CustomerHistory:
-    """The focus lines of a table folder with their customer panel and snapshots."""
+    """Customer panel and season bounds of some order lines, with their purchase cube.
 
-    focus: DataFrame
+    The cube is built only when a feature needs more than the panel's
+    measures (choices, territory, timing, non-focus purchases); panel-only
+    queries aggregate straight from the pruned focus lines.
+    """
+
+    lines: DataFrame | None
     panel: DataFrame
     first: int
     last: int
     settings: Settings
+    built_cube: DataFrame | None = None
+
+    @property
+    def cube(self) -> DataFrame:
+        if self.built_cube is None:
+            self.built_cube = purchase_cube(self.lines, self.settings)
+        return self.built_cube
+
+    @property
+    def focus(self) -> DataFrame:
+        """Focus-group cube rows."""
+        return focus_part(self.cube)
 
     def snapshot(self) -> DataFrame:
         """All lag columns for every (customer, season) of the panel."""
@@ -43,13 +61,24 @@ class CustomerHistory:
         return self.snapshot().filter(F.col("qty_lag1") > 0)
 
 
-def customer_history(lines: DataFrame, settings: Settings = DEFAULT, scoring: bool = False) -> CustomerHistory:
-    """Build the customer panel of ``lines``; with ``scoring`` it reaches one season past the data."""
-    focus = focus_lines(lines, settings)
-    first, last = season_bounds(focus)
-    totals = season_totals(focus, "customer_id", {"products": "product", "retailers": "retailer_id"})
+def customer_history(
+    lines: DataFrame | None, settings: Settings = DEFAULT, scoring: bool = False, cube: DataFrame | None = None
+) -> CustomerHistory:
+    """Build the customer panel from ``lines`` or from an already built (checkpointed) purchase cube.
+
+    With ``scoring`` the panel reaches one season past the data.
+    """
+    distinct = {"products": "product", "retailers": "retailer_id"}
+    if cube is None:
+        focus = focus_lines(lines, settings)
+        first, last = season_bounds(focus)
+        totals = season_totals(focus, "customer_id", distinct)
+    else:
+        focus = focus_part(cube)
+        first, last = season_bounds(focus)
+        totals = cube_totals(focus, "customer_id", distinct)
     panel = dense_panel(totals, "customer_id", first, last + (1 if scoring else 0))
-    return CustomerHistory(focus, panel, first, last, settings)
+    return CustomerHistory(lines, panel, first, last, settings, cube)
 
 
 def _history(spark: SparkSession, root: str, settings: Settings = DEFAULT, scoring: bool = False) -> CustomerHistory:
@@ -67,7 +96,7 @@ def customer_season_matrix(
 ) -> DataFrame:
     """Wide export: one row per customer, one ``<measure>_<season>`` column per season."""
     h = _history(spark, root, settings)
-    totals = season_totals(h.focus, "customer_id")
+    totals = season_totals(focus_lines(h.lines, settings), "customer_id")
     seasons = list(range(h.first, h.last + 1))
     wide = season_matrix(totals, "customer_id", measure, seasons)
     return wide.select("customer_id", *[F.col(str(s)).alias(f"{measure}_{s}") for s in seasons])
@@ -182,54 +211,38 @@ def scoring_snapshot(spark: SparkSession, root: str, settings: Settings = DEFAUL
 
 def non_focus_quantity(spark: SparkSession, root: str, settings: Settings = DEFAULT) -> DataFrame:
     """Quantity and lines bought outside the focus group over the previous seasons."""
-    lines = tables.order_lines(spark, root)
-    h = customer_history(lines, settings)
-    other = season_totals(non_focus_lines(lines, settings), "customer_id").withColumnRenamed("season", "bought")
-    targets = h.targets().select("customer_id", "season")
-    # A customer has at most one non-focus row per season, so the join is bounded by the season span.
-    window = (
-        (F.col("bought") >= F.greatest(F.col("season") - settings.lags, F.lit(h.first)))
-        & (F.col("bought") <= F.col("season") - 1)
-    )
-    joined = targets.join(other, "customer_id", "left")
-    return joined.groupBy("customer_id", "season").agg(
-        F.coalesce(F.sum(F.when(window, F.col("quantity"))), F.lit(0.0)).alias("non_focus_qty"),
-        F.coalesce(F.sum(F.when(window, F.col("lines"))), F.lit(0)).cast("long").alias("non_focus_lines"),
-    )
+    from seasonlens.operators.features import non_focus_history
+
+    h = _history(spark, root, settings)
+    other = cube_totals(other_part(h.cube), "customer_id")
+    return non_focus_history(h.targets(), other, h.first, settings.lags)
+
+
+def _profile(spark: SparkSession, root: str, settings: Settings, kinds: tuple, columns: list[str]) -> DataFrame:
+    h = _history(spark, root, settings)
+    profile = choices.season_profile(h.focus, kinds)
+    return choices.attach_previous(h.targets().select("customer_id", "season"), profile).select("customer_id", "season", *columns)
 
 
 def customer_top_choices(spark: SparkSession, root: str, settings: Settings = DEFAULT) -> DataFrame:
     """Last season's top product, retailer and order month by quantity."""
-    h = _history(spark, root, settings)
-    top = choices.top_choices(h.focus)
-    return choices.attach_previous(h.targets().select("customer_id", "season"), top).select(
-        "customer_id",
-        "season",
-        "top_product",
-        "top_product_qty",
-        "top_retailer",
-        "top_retailer_qty",
-        "top_month",
-        "top_month_qty",
+    return _profile(
+        spark,
+        root,
+        settings,
+        ("product", "retailer", "month"),
+        ["top_product", "top_product_qty", "top_retailer", "top_retailer_qty", "top_month", "top_month_qty"],
     )
 
 
 def customer_home_territory(spark: SparkSession, root: str, settings: Settings = DEFAULT) -> DataFrame:
     """Last season's dominant region and sales area by number of focus lines."""
-    h = _history(spark, root, settings)
-    home = choices.home_territory(h.focus)
-    return choices.attach_previous(h.targets().select("customer_id", "season"), home).select(
-        "customer_id", "season", "home_region", "home_area"
-    )
+    return _profile(spark, root, settings, ("region", "area"), ["home_region", "home_area"])
 
 
 def purchase_timing(spark: SparkSession, root: str, settings: Settings = DEFAULT) -> DataFrame:
     """Mean and latest day within last season on which focus orders were placed."""
-    h = _history(spark, root, settings)
-    timing = choices.purchase_timing(h.focus, settings)
-    return choices.attach_previous(h.targets().select("customer_id", "season"), timing).select(
-        "customer_id", "season", "mean_day", "max_day"
-    )
+    return _profile(spark, root, settings, ("timing",), ["mean_day", "max_day"])
 
 
 def customer_item_lists(spark: SparkSession, root: str, settings: Settings = DEFAULT) -> DataFrame:

@@ -24,8 +24,9 @@ from seasonlens.operators import contacts as contact_ops
 from seasonlens.operators import products as product_ops
 from seasonlens.operators.lifecycle import lifecycle_status, market_summary, status_summary
 from seasonlens.operators.lines import focus_lines, non_focus_lines, season_bounds
-from seasonlens.operators.panel import season_totals
+from seasonlens.operators.cube import cube_totals, focus_part, other_part, purchase_cube
 from seasonlens.plans.customer import customer_history
+from seasonlens.session import materialize
 from seasonlens.sources import tables
 
 FLAG_PREFIX = "contact_"
@@ -65,18 +66,25 @@ def _cut(lines: DataFrame, season: int | None) -> DataFrame:
     return lines if season is None else lines.filter(F.col("season") <= season)
 
 
-def customer_feature_rows(lines: DataFrame, season: int | None, scoring: bool, settings: Settings, quartiles=None):
+def feature_cube(lines: DataFrame, season: int | None, settings: Settings = DEFAULT) -> DataFrame:
+    """The purchase cube of the lines up to ``season``, checkpointed: every feature block reads it."""
+    return materialize(purchase_cube(_cut(lines, season), settings))
+
+
+def customer_feature_rows(
+    lines: DataFrame, season: int | None, scoring: bool, settings: Settings, quartiles=None, cube: DataFrame | None = None
+):
     """Customer block with choices, territory, timing, non-focus history and size band."""
-    cut = _cut(lines, season)
-    h = customer_history(cut, settings, scoring)
+    cube = cube if cube is not None else feature_cube(lines, season, settings)
+    h = customer_history(None, settings, scoring, cube=cube)
     snap = h.snapshot()
     if scoring:
         rows = snap.filter((F.col("season") == h.last + 1) & (F.col("qty_lag1") > 0))
     else:
         rows = snap.filter(F.col("qty_lag1") > 0)
     block = fops.customer_block(rows, settings.lags)
-    block = choices.attach_previous(block, fops.season_profile(h.focus, settings))
-    other = season_totals(non_focus_lines(cut, settings), "customer_id")
+    block = choices.attach_previous(block, choices.season_profile(h.focus))
+    other = cube_totals(other_part(h.cube), "customer_id")
     block = block.join(fops.non_focus_history(rows, other, h.first, settings.lags), ["customer_id", "season"], "left")
     if quartiles is None:
         train_rows = h.snapshot().filter(F.col("qty_lag1") > 0) if scoring else rows
@@ -93,14 +101,16 @@ def build_features(
     settings: Settings = DEFAULT,
     spec: FeatureSpec | None = None,
     contact_lag: int = 0,
+    cube: DataFrame | None = None,
 ) -> tuple[DataFrame, FeatureSpec]:
     """The full feature table (training or scoring) and the spec a scoring build must reuse."""
     spec = spec or FeatureSpec()
-    block, h, quartiles = customer_feature_rows(lines, season, scoring, settings, spec.quartiles)
+    cube = cube if cube is not None else feature_cube(lines, season, settings)
+    block, h, quartiles = customer_feature_rows(lines, season, scoring, settings, spec.quartiles, cube)
     last = h.last + (1 if scoring else 0)
     retailers = fops.retailer_block(fops.retailer_panel(h.focus, h.first, last), settings.lags)
     products = fops.prefixed(
-        product_ops.product_lifecycle(season_totals(h.focus, "product"), h.first, h.last, settings).drop("quantity", "top_quantity"),
+        product_ops.product_lifecycle(cube_totals(h.focus, "product"), h.first, h.last, settings).drop("quantity", "top_quantity"),
         "PROD_",
     )
     market = fops.prefixed(market_summary(status_summary(lifecycle_status(h.panel), h.first + 1, h.last)), "MKT_")
@@ -130,8 +140,9 @@ def customer_features(spark: SparkSession, root: str, settings: Settings = DEFAU
 
 def retailer_features(spark: SparkSession, root: str, settings: Settings = DEFAULT) -> DataFrame:
     """Retailer feature block per retailer and target season, prefixed for joining to customers."""
-    focus = focus_lines(tables.order_lines(spark, root), settings)
-    first, last = season_bounds(focus)
+    lines = tables.order_lines(spark, root)
+    first, last = season_bounds(focus_lines(lines, settings))
+    focus = focus_part(purchase_cube(lines, settings))
     return fops.retailer_block(fops.retailer_panel(focus, first, last), settings.lags)
 
 
@@ -139,9 +150,9 @@ def retailer_activity_history(spark: SparkSession, root: str, settings: Settings
     """Per retailer and target season: activity, quantity and customer-count statistics over the lags."""
     from seasonlens.operators import history
 
-    focus = focus_lines(tables.order_lines(spark, root), settings)
-    first, last = season_bounds(focus)
-    panel = fops.retailer_panel(focus, first, last)
+    lines = tables.order_lines(spark, root)
+    first, last = season_bounds(focus_lines(lines, settings))
+    panel = fops.retailer_panel(focus_part(purchase_cube(lines, settings)), first, last)
     snap = history.lag_snapshot(panel, "retailer_id", {"qty": "quantity", "customers": "customers"}, settings.lags)
     stats = history.activity_stats(settings.lags, lines=None)
     customers = fops.mean_max("customers", settings.lags, "customers")
@@ -171,8 +182,9 @@ def scoring_table(spark: SparkSession, root: str, season: int | None = None, set
     lacks are 0; the label is unknown (NULL).
     """
     lines, contacts = _inputs(spark, root)
-    train, spec = build_features(lines, contacts, season, False, settings)
-    rows, _ = build_features(lines, contacts, season, True, settings, spec)
+    cube = feature_cube(lines, season, settings)
+    train, spec = build_features(lines, contacts, season, False, settings, cube=cube)
+    rows, _ = build_features(lines, contacts, season, True, settings, spec, cube=cube)
     return project(rows, train.columns).withColumn("label", F.lit(None).cast("int"))
 
 

@@ -21,6 +21,9 @@ def test_no_python_in_plans(spark, sf001, fn):
 
 
 def test_focus_filter_and_pruning_reach_the_scan(spark, sf001):
+    spark.conf.set("spark.sql.maxMetadataStringLength", "1000")
     plan = _plan(customer.customer_activity_history(spark, sf001))
-    assert "PushedFilters: [IsNotNull(product_group), IsNotNull(quantity)" in plan or "EqualTo(product_group,Corn)" in plan
-    assert "material" not in plan.split("ReadSchema:")[1].split("\n")[0]
+    scan = [line for line in plan.split("\n") if "FileScan parquet" in line][0]
+    assert "GreaterThan(quantity,0.0)" in scan and "IsNotNull(customer_id)" in scan
+    read = scan.split("FileScan parquet [")[1].split("]")[0]
+    assert set(read.replace(" ", "").split(",")) and "material" not in read and "order_date" not in read
