@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from seasonlens.operators import history
 from seasonlens.operators.cube import cube_totals
+from seasonlens.operators.joins import lookup_join
 from seasonlens.operators.panel import dense_panel
 
 
@@ -101,14 +102,21 @@ def attach_blocks(
     """Left-join the retailer, product, market and contact-flag blocks to customer rows.
 
     The product and market blocks hold a fixed number of rows (products and
-    seasons do not grow with the data) and are broadcast; retailer and flag
-    blocks grow with the data and are joined by key.
+    seasons do not grow with the data) and are broadcast.  The retailer block
+    grows with the data and a few retailers are the top retailer of very many
+    customers, so it goes through the size-checked, salted lookup join.  Flags
+    are one row per (customer, season) on both sides and join by key.
     """
     out = customers
     if retailers is not None:
-        out = out.join(retailers, (out["top_retailer"] == retailers["RET_retailer_id"]) & (out["season"] == retailers["season"]), "left").drop(
-            retailers["season"]
-        ).drop("RET_retailer_id")
+        shifted = retailers.withColumnRenamed("season", "RET_season")
+        out = lookup_join(
+            out,
+            shifted,
+            (out["top_retailer"] == shifted["RET_retailer_id"]) & (out["season"] == shifted["RET_season"]),
+            broadcast_rows=100_000,
+            salt_by=["customer_id", "season"],
+        ).drop("RET_retailer_id", "RET_season")
     if products is not None:
         shifted = products.withColumn("PROD_season", (F.col("season") + 1).cast("int")).drop("season")
         out = out.join(F.broadcast(shifted), (out["top_product"] == shifted["PROD_product"]) & (out["season"] == shifted["PROD_season"]), "left").drop(

@@ -24,6 +24,7 @@ from seasonlens.operators import contacts as contact_ops
 from seasonlens.operators import products as product_ops
 from seasonlens.operators.lifecycle import lifecycle_status, market_summary, status_summary
 from seasonlens.operators.lines import focus_lines, non_focus_lines, season_bounds
+from seasonlens.operators.joins import lookup_join
 from seasonlens.operators.cube import cube_totals, focus_part, other_part, purchase_cube
 from seasonlens.plans.customer import customer_history
 from seasonlens.session import materialize
@@ -199,5 +200,7 @@ def active_cohort_history(spark: SparkSession, root: str, season: int | None = N
     lines = tables.order_lines(spark, root)
     if season is None:
         season = season_bounds(lines.filter(F.col("customer_id").isNotNull()))[1]
-    cohort = lines.filter((F.col("season") == season) & F.col("customer_id").isNotNull()).select("customer_id").distinct()
-    return lines.join(cohort, "customer_id", "left_semi")
+    cohort = materialize(lines.filter((F.col("season") == season) & F.col("customer_id").isNotNull()).select("customer_id").distinct())
+    # One customer may hold a large share of all lines: the cohort is broadcast when
+    # small and otherwise joined with the large side salted.
+    return lookup_join(lines, cohort, ["customer_id"], how="left_semi")
