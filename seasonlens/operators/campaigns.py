@@ -267,3 +267,42 @@ def market_areas(census: DataFrame, lines: DataFrame) -> DataFrame:
     )
     regions = seen.groupBy("area").agg(F.min_by("region", key).alias("region"))
     return farms.join(regions, "area", "inner").select("area", "region", F.col("total_farms").cast("long"))
+
+
+def retention_uplift(base: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
+    """Next-season retention of a season's clients, exposed to a campaign or not.
+
+    For each campaign and season y with clients: clients of y exposed to the
+    campaign in y and those not exposed, how many of each are retained in
+    y + 1 (report status ``retained``), both rates and their difference
+    (``uplift``).  The last season has no following season and no row.
+    """
+    kept = base.filter(F.col("status") == "retained").select(
+        "customer_id", (F.col("season") - 1).cast("int").alias("season"), F.lit(1).alias("kept")
+    )
+    _, last = season_bounds(base)
+    clients = base.filter((F.col("client") == 1) & (F.col("season") < F.lit(last)))
+    rows = clients.join(kept, ["customer_id", "season"], "left").withColumn("kept", F.coalesce(F.col("kept"), F.lit(0)))
+    pairs = F.explode(
+        F.array(*[F.struct(F.lit(label).alias("campaign"), (F.col(col) > 0).alias("exposed")) for label, col in settings.campaigns])
+    )
+    per = rows.select("season", "kept", pairs.alias("x")).select("season", "kept", "x.campaign", "x.exposed")
+    agg = per.groupBy("campaign", "season").agg(
+        F.count(F.when(F.col("exposed"), F.lit(1))).alias("exposed_clients"),
+        F.sum(F.when(F.col("exposed"), F.col("kept")).otherwise(F.lit(0))).cast("long").alias("exposed_retained"),
+        F.count(F.when(~F.col("exposed"), F.lit(1))).alias("unexposed_clients"),
+        F.sum(F.when(~F.col("exposed"), F.col("kept")).otherwise(F.lit(0))).cast("long").alias("unexposed_retained"),
+    )
+    exposed_rate = safe_ratio("exposed_retained", "exposed_clients")
+    unexposed_rate = safe_ratio("unexposed_retained", "unexposed_clients")
+    return agg.select(
+        "campaign",
+        "season",
+        "exposed_clients",
+        "exposed_retained",
+        "unexposed_clients",
+        "unexposed_retained",
+        exposed_rate.alias("exposed_rate"),
+        unexposed_rate.alias("unexposed_rate"),
+        (exposed_rate - unexposed_rate).alias("uplift"),
+    )

@@ -134,6 +134,12 @@ def campaign_reach_by_status(spark: SparkSession, root: str, settings: Settings
     return ops.campaign_reach_by_status(ops.exposures(base, settings))
 
 
+def campaign_retention_uplift(spark: SparkSession, root: str, settings: Settings = DEFAULT) -> DataFrame:
+    """Next-season retention of exposed against unexposed clients, per campaign and season."""
+    base, _, _ = _base(spark, root, settings)
+    return ops.retention_uplift(base, settings)
+
+
 REPORT_COLUMNS = "section string, scope string, series string, period string, value double"
 
 
