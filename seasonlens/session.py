@@ -43,13 +43,14 @@ def checkpoint_root(spark: SparkSession) -> str:
     sc = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if root:
+        if not sc.getCheckpointDir():
+            sc.setCheckpointDir(root)
         return root.rstrip("/")
     if not sc.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a shared folder before running these jobs")
     root = tempfile.mkdtemp(prefix="seasonlens-")
     sc.setCheckpointDir(root)
-    spark.conf.set("spark.checkpoint.dir", root)
-    return sc.getCheckpointDir() or root
+    return root
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
