@@ -54,3 +54,16 @@ def state_name_canonical(spark: SparkSession, root: str) -> DataFrame:
     """Spelling variants of state names in order lines and contacts under one key and spelling."""
     states = tables.order_lines(spark, root).select("state").unionByName(tables.contacts(spark, root).select("state"))
     return canonical_states(states)
+
+
+def with_canonical_state(df: DataFrame, canonical: DataFrame) -> DataFrame:
+    """Replace ``state`` by its canonical spelling; spellings without a key stay as they are.
+
+    ``canonical`` is the output of ``canonical_states`` (one row per raw
+    spelling, a small table joined with a size-checked broadcast).
+    """
+    from seasonlens.operators.joins import lookup_join
+
+    mapping = canonical.select(F.col("raw_state").alias("_raw"), F.col("canonical").alias("_canonical"))
+    joined = lookup_join(df, mapping, df["state"] == mapping["_raw"])
+    return joined.withColumn("state", F.coalesce(F.col("_canonical"), F.col("state"))).drop("_raw", "_canonical")

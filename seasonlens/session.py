@@ -28,6 +28,7 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "seaso
         .config("spark.ui.enabled", "false")
         .config("spark.driver.memory", "8g")
         .config("spark.sql.sources.partitionOverwriteMode", "dynamic")
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         .getOrCreate()
     )
 

@@ -58,3 +58,12 @@ def test_state_key_merges_case_spacing_and_umlauts(spark):
 
 def test_trim_to_null(spark):
     assert _one(spark, ["  SA X ", "", "   ", None, "SA Y"], trim_to_null) == ["SA X", None, None, None, "SA Y"]
+
+
+def test_canonical_state_applied_to_rows(spark):
+    from seasonlens.plans.quality import canonical_states, with_canonical_state
+
+    rows = spark.createDataFrame([("Thüringen",), ("Thüringen",), ("THUERINGEN",), ("Thueringen ",), (None,), ("...",)], "state string")
+    canonical = canonical_states(rows)
+    got = sorted((r.state or "") for r in with_canonical_state(rows, canonical).collect())
+    assert got == ["", "...", "Thüringen", "Thüringen", "Thüringen", "Thüringen"]
