@@ -63,22 +63,31 @@ def report_status(report: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
     return status.filter(F.col("season") >= settings.kpi_first_season)
 
 
-def contact_summary(customer_contacts: DataFrame, occurrences: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
-    """Per customer and season: label occurrences, campaign counts and the latest contact's territory."""
-    counts = occurrences.groupBy("customer_id", "season").agg(
-        F.count(F.lit(1)).alias("occurrences"),
-        *[F.count(F.when(F.col("label") == F.lit(label), F.lit(1))).alias(col) for label, col in settings.campaigns],
+def contact_summary(customer_contacts: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
+    """Per customer and season: label occurrences, campaign counts and the latest contact's territory.
+
+    One aggregation over the contacts expanded into occurrences; contacts
+    without any label stay as one row with a NULL label, so they count for
+    the latest contact but not as occurrences.
+    """
+    from seasonlens.functions.labels import clean_labels
+
+    pairs = F.explode(
+        F.array(*[F.struct(F.lit(c).alias("channel"), F.col(c).alias("value")) for c in settings.channels])
     )
+    keep = ("customer_id", "season", "contact_day", "region", "sales_area")
+    values = customer_contacts.select(*keep, pairs.alias("cv")).select(*keep, F.col("cv.value").alias("value"))
+    labels = F.when(F.col("value").isNotNull(), F.array_distinct(clean_labels("value")))
+    occ = values.select(*keep, F.explode_outer(labels).alias("label"))
     key = F.struct(
         (-F.unix_date("contact_day")).alias("d"),
         *[k.alias(f"k{i}") for i, k in enumerate(_text_key("region") + _text_key("sales_area"))],
     )
-    where = customer_contacts.groupBy("customer_id", "season").agg(
-        F.min_by(F.struct(F.col("region").alias("c_region"), F.col("sales_area").alias("c_area")), key).alias("w")
-    )
-    return counts.join(where, ["customer_id", "season"], "left").select(
-        "customer_id", "season", "occurrences", *[c for _, c in settings.campaigns], "w.c_region", "w.c_area"
-    )
+    return occ.groupBy("customer_id", "season").agg(
+        F.count("label").alias("occurrences"),
+        *[F.count(F.when(F.col("label") == F.lit(label), F.lit(1))).alias(col) for label, col in settings.campaigns],
+        F.min_by(F.struct(F.col("region").alias("c_region"), F.col("sales_area").alias("c_area")), key).alias("w"),
+    ).select("customer_id", "season", "occurrences", *[c for _, c in settings.campaigns], "w.c_region", "w.c_area")
 
 
 def campaign_base(
@@ -151,9 +160,17 @@ def territory_kpis(rollup: DataFrame, areas: DataFrame) -> DataFrame:
     ``areas`` (area, region, total_farms) is the market census mapped to
     regions; it has one row per census area and does not grow with the sales.
     """
-    region_farms = areas.groupBy(F.col("region").alias("territory")).agg(F.sum("total_farms").alias("total_farms"))
-    area_farms = areas.select(F.col("area").alias("territory"), "total_farms")
-    farms = region_farms.withColumn("level", F.lit("region")).unionByName(area_farms.withColumn("level", F.lit("area")))
+    both = F.explode(
+        F.array(
+            F.struct(F.lit("region").alias("level"), F.col("region").alias("territory")),
+            F.struct(F.lit("area").alias("level"), F.col("area").alias("territory")),
+        )
+    )
+    farms = (
+        areas.select("total_farms", both.alias("x"))
+        .groupBy(F.col("x.level").alias("level"), F.col("x.territory").alias("territory"))
+        .agg(F.sum("total_farms").alias("total_farms"))
+    )
     rows = rollup.filter(F.col("level").isin("region", "area")).withColumn(
         "territory", F.when(F.col("level") == "region", F.col("region")).otherwise(F.col("sales_area"))
     ).filter(F.col("territory").isNotNull())

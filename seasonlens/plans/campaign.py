@@ -64,9 +64,7 @@ def build_campaign_base(lines: DataFrame, contacts: DataFrame, settings: Setting
     _, last = season_bounds(report)
     r = ReportInputs(report, settings.report_first_season, last, settings)
     status, geography = _status_with_geography(r)
-    customer = contact_ops.customer_contacts(contacts, settings)
-    occ = contact_ops.occurrences(customer, settings, keep=("customer_id", "season"))
-    summary = ops.contact_summary(customer, occ, settings)
+    summary = ops.contact_summary(contact_ops.customer_contacts(contacts, settings), settings)
     base = ops.campaign_base(status, geography, summary, last, settings)
     return base, settings.kpi_first_season, last
 
