@@ -72,13 +72,12 @@ def market_summary(summary: DataFrame) -> DataFrame:
             for m in measures
         ]
     )
-    w = Window.orderBy("season")
-    cols: dict[str, Column] = {}
-    for s in STATUSES:
-        for m in ("customers", "qty_sum"):
-            c = f"{s}_{m}"
-            prev = F.when(F.lag("season", 1).over(w) == F.col("season") - 1, F.lag(c, 1).over(w))
-            cols[f"{c}_vs_previous"] = growth(F.col(c), prev)
+    # Growth compares each season with the season before: a join of the
+    # one-row-per-season table with itself shifted by one season.
+    grown = [f"{s}_{m}" for s in STATUSES for m in ("customers", "qty_sum")]
+    previous = wide.select((F.col("season") + 1).alias("season"), *[F.col(c).alias(f"_prev_{c}") for c in grown])
+    wide = wide.join(previous, "season", "left")
+    cols: dict[str, Column] = {f"{c}_vs_previous": growth(F.col(c), F.col(f"_prev_{c}")) for c in grown}
     others = F.coalesce(F.col("new_customers"), F.lit(0)) + F.coalesce(F.col("retained_customers"), F.lit(0)) + F.coalesce(
         F.col("regained_customers"), F.lit(0)
     )
@@ -88,4 +87,4 @@ def market_summary(summary: DataFrame) -> DataFrame:
     ).otherwise(others)
     cols["churn_vs_retained"] = safe_ratio("churn_customers", "retained_customers")
     cols["churn_vs_others"] = safe_ratio(F.col("churn_customers"), others)
-    return wide.withColumns(cols)
+    return wide.withColumns(cols).drop(*[f"_prev_{c}" for c in grown])
