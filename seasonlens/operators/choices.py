@@ -95,15 +95,17 @@ def item_lists(cube: DataFrame, key: str = "customer_id") -> DataFrame:
 def quartiles(rows: DataFrame, column: str, exact: bool = True) -> tuple[float, float]:
     """The 25th and 75th percentiles of ``column``: two scalars taken to the driver.
 
-    ``exact`` interpolates linearly between neighbouring ranks (Spark keeps a
-    count per distinct value, merged across partitions); otherwise a quantile
-    sketch with a rank error far below one percent is used, whose memory does
-    not grow with the input.
+    ``exact`` interpolates linearly between neighbouring ranks, located with
+    a distributed selection (see ``ranking.exact_quantiles``); otherwise a
+    quantile sketch with a rank error far below one percent is used, whose
+    memory does not grow with the input.
     """
     if exact:
-        q = F.percentile(F.col(column), [0.25, 0.75])
-    else:
-        q = F.percentile_approx(F.col(column), [0.25, 0.75], 20000)
+        from seasonlens.operators.ranking import exact_quantiles
+
+        p25, p75 = exact_quantiles(rows, column, [0.25, 0.75])
+        return (p25, p75)
+    q = F.percentile_approx(F.col(column), [0.25, 0.75], 20000)
     row = rows.agg(q.alias("q")).first()
     values = row["q"] if row else None
     if not values:

@@ -29,3 +29,24 @@ def test_salted_lookup_join_equals_plain_join(spark):
     assert cond == sorted(large.join(lookup, large["k"] == lookup["k"], "left").collect())
     semi = sorted(lookup_join(large, lookup.select("k"), ["k"], how="left_semi", broadcast_rows=0).collect())
     assert semi == sorted(large.join(lookup.select("k"), ["k"], "left_semi").collect())
+
+
+def test_exact_quantiles_match_brute_force(spark):
+    import random
+
+    from seasonlens.operators.ranking import exact_quantiles
+
+    rng = random.Random(5)
+    # Made-up values: one value held by a third of the rows, ties, NULLs and a spread tail.
+    values = [7.0] * 300 + [float(rng.randint(0, 50)) for _ in range(500)] + [rng.random() * 1000 for _ in range(100)] + [None] * 20
+    df = spark.createDataFrame([(v,) for v in values], "q double").repartition(5)
+    probs = [0.0, 0.25, 0.5, 0.75, 1.0, 0.333]
+    got = exact_quantiles(df, "q", probs, partitions=6)
+    xs = sorted(v for v in values if v is not None)
+    for p, g in zip(probs, got):
+        pos = p * (len(xs) - 1)
+        lo, hi = int(pos), min(int(pos) + (pos > int(pos)), len(xs) - 1)
+        expected = xs[lo] + (pos - lo) * (xs[hi] - xs[lo])
+        assert abs(g - expected) < 1e-9, (p, g, expected)
+    spark_exact = df.agg(__import__("pyspark.sql.functions", fromlist=["percentile"]).percentile("q", probs)).first()[0]
+    assert all(abs(a - b) < 1e-9 for a, b in zip(got, spark_exact))
