@@ -43,6 +43,13 @@ def clean_labels_literal(c) -> Column:
     return F.split(text, ";_")
 
 
+def split_list(c, sep: str = ";") -> Column:
+    """Plain split of a value's text at ``sep`` (no cleaning)."""
+    import re
+
+    return F.split(_col(c), re.escape(sep))
+
+
 def is_placeholder(c, placeholders=RAW_PLACEHOLDERS) -> Column:
     """True when a raw channel value, trimmed, is a placeholder for "no label"."""
     return F.trim(_col(c)).isin(*placeholders)
