@@ -135,7 +135,8 @@ def train_retention(
     features = [*chosen, *flags, *text]
     train_rows = encoded.filter(F.col("season") < season)
     bounds = selection.fit_min_max(train_rows, features)
-    scaled = selection.apply_min_max(encoded, bounds)
+    # The fit, the row counts and the hold-out scoring all read this narrow table.
+    scaled = materialize(selection.apply_min_max(encoded, bounds).select("customer_id", "season", "label", *[F.col(f"`{c}`") for c in features]))
     train = scaled.filter(F.col("season") < season)
     holdout = scaled.filter(F.col("season") == season)
     model = mops.fit(train, features, "label", settings)
