@@ -8,6 +8,7 @@ same input replaces its previous output.
 from __future__ import annotations
 
 import hashlib
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,6 +17,8 @@ from seasonlens.session import job_path
 from seasonlens.sources import ingest, tables
 from seasonlens.sources.schemas import ORDER_LINES
 
+log = logging.getLogger(__name__)
+
 
 def _out(spark: SparkSession, root: str, name: str) -> str:
     tag = hashlib.sha1(root.encode()).hexdigest()[:10]
@@ -40,5 +43,6 @@ def replace_season_delivery(spark: SparkSession, root: str) -> DataFrame:
     """Store the order lines by season, then swap in every season the re-delivery covers."""
     store = _out(spark, root, "order_lines_store")
     ingest.store_order_lines(tables.order_lines(spark, root), store)
-    ingest.replace_delivered_seasons(spark, store, tables.order_redelivery(spark, root))
+    result = ingest.replace_delivered_seasons(spark, store, tables.order_redelivery(spark, root))
+    log.info("replaced seasons %s; rejected %d re-delivered lines without a season", result["seasons"], result["rejected"])
     return spark.read.schema(ORDER_LINES).parquet(store).select(*ORDER_LINES.fieldNames())
