@@ -58,8 +58,13 @@ def contact_flags(customer: DataFrame, settings: Settings = DEFAULT) -> DataFram
     return occ.distinct()
 
 
-def flag_columns(flags: DataFrame, labels: list[str]) -> DataFrame:
-    """Wide 0/1 table, one ``<channel>_<label>`` column per listed combination."""
-    combo = F.concat_ws("_", "channel", "label")
-    wide = flags.withColumn("combo", combo).groupBy("customer_id", "season").pivot("combo", labels).agg(F.lit(1))
-    return wide.fillna(0, subset=labels)
+def flag_columns(flags: DataFrame, columns: list[str], prefix: str = "") -> DataFrame:
+    """Wide 0/1 table, one ``<prefix><channel>_<label>`` column per listed combination.
+
+    ``columns`` is the fixed column list (the label vocabulary), so the pivot
+    needs no extra pass to discover its values and scoring tables get exactly
+    the training columns.
+    """
+    combo = F.concat(F.lit(prefix), F.concat_ws("_", "channel", "label"))
+    wide = flags.withColumn("combo", combo).groupBy("customer_id", "season").pivot("combo", columns).agg(F.lit(1))
+    return wide.fillna(0, subset=columns)

@@ -23,7 +23,7 @@ from seasonlens.operators import choices, features as fops
 from seasonlens.operators import contacts as contact_ops
 from seasonlens.operators import products as product_ops
 from seasonlens.operators.lifecycle import lifecycle_status, market_summary, status_summary
-from seasonlens.operators.lines import focus_lines, non_focus_lines, season_bounds
+from seasonlens.operators.lines import focus_lines, season_bounds
 from seasonlens.operators.joins import lookup_join
 from seasonlens.operators.cube import cube_totals, focus_part, other_part, purchase_cube
 from seasonlens.plans.customer import customer_history
@@ -52,15 +52,10 @@ def flag_vocabulary(contacts: DataFrame, settings: Settings = DEFAULT) -> list[s
 def flag_block(contacts: DataFrame, vocabulary: list[str], contact_lag: int, settings: Settings = DEFAULT) -> DataFrame:
     """0/1 flag columns per (customer, target season) from the contacts ``contact_lag`` seasons earlier."""
     customer = contact_ops.customer_contacts(contacts, settings)
-    flags = contact_ops.contact_flags(customer, settings).select(
-        "customer_id",
-        (F.col("season") + contact_lag).cast("int").alias("season"),
-        F.concat(F.lit(FLAG_PREFIX), F.concat_ws("_", "channel", "label")).alias("combo"),
-    )
+    flags = contact_ops.contact_flags(customer, settings).withColumn("season", (F.col("season") + contact_lag).cast("int"))
     if not vocabulary:
         return flags.select("customer_id", "season").distinct()
-    wide = flags.groupBy("customer_id", "season").pivot("combo", vocabulary).agg(F.lit(1))
-    return wide.fillna(0, subset=vocabulary)
+    return contact_ops.flag_columns(flags, vocabulary, FLAG_PREFIX)
 
 
 def _cut(lines: DataFrame, season: int | None) -> DataFrame:
