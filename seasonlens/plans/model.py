@@ -236,3 +236,30 @@ def retention_model_planted_signal(spark: SparkSession, root: str, season: int |
         [(train.count(), counts["n"], int(counts["pos"] or 0), mops.auc(scored))],
         "train_rows bigint, holdout_rows bigint, positives bigint, holdout_auc double",
     )
+
+
+def retention_scores_by_territory(spark: SparkSession, root: str, season: int | None = None, settings: Settings = DEFAULT) -> DataFrame:
+    """Next-season retention predictions rolled up by region and by sales area within region.
+
+    Customers are placed in the territory of their latest report line.  Per
+    territory: scored customers, customers predicted to buy again, and the
+    expected number of returning customers (sum of the probability of buying
+    again).  Trains the season's model first when none is saved.
+    """
+    from seasonlens.operators.campaigns import latest_geography
+    from seasonlens.operators.lines import report_lines
+
+    predictions = predict_retention_job(spark, root, season, settings)
+    geography = latest_geography(report_lines(tables.order_lines(spark, root), settings)).select("customer_id", "region", "sales_area")
+    p_return = F.when(F.col("prediction") == 1, F.col("probability")).otherwise(1 - F.col("probability"))
+    rows = predictions.join(geography, "customer_id", "left").withColumn("p_return", p_return)
+    agg = rows.groupingSets(
+        [["season", "region"], ["season", "region", "sales_area"]], "season", "region", "sales_area"
+    ).agg(
+        F.count(F.lit(1)).alias("customers"),
+        F.sum("prediction").cast("long").alias("predicted_returning"),
+        F.sum("p_return").alias("expected_returning"),
+        F.grouping_id().alias("_gid"),
+    )
+    level = F.when(F.col("_gid") == 1, F.lit("region")).otherwise(F.lit("region_area"))
+    return agg.select(level.alias("level"), "season", "region", "sales_area", "customers", "predicted_returning", "expected_returning")

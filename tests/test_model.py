@@ -24,3 +24,14 @@ def test_train_then_predict(spark, sf001):
     assert predictions.count() == active.count()
     assert predictions.filter((F.col("probability") < 0.5) | (F.col("probability") > 1)).count() == 0
     assert {r.season for r in predictions.select("season").distinct().collect()} == {2020}
+
+
+def test_retention_scores_by_territory_reconcile(spark, sf001):
+    scores = model.retention_scores_by_territory(spark, sf001).collect()
+    predictions = model.predict_retention_job(spark, sf001).count()
+    for level in ("region", "region_area"):
+        rows = [r for r in scores if r.level == level]
+        assert sum(r.customers for r in rows) == predictions
+        for r in rows:
+            assert 0 <= r.predicted_returning <= r.customers
+            assert 0 <= r.expected_returning <= r.customers + 1e-9
