@@ -16,7 +16,7 @@ from seasonlens.config import DEFAULT, Settings
 from seasonlens.functions.text import growth, safe_ratio
 from seasonlens.operators.lifecycle import lifecycle_status
 from seasonlens.operators.lines import season_bounds
-from seasonlens.operators.panel import dense_panel, season_totals
+from seasonlens.operators.panel import dense_panel
 
 REPORT_STATUSES = ("new", "retained", "regained", "churn", "not_client")
 
@@ -33,33 +33,56 @@ def customer_season_sales(report: DataFrame) -> DataFrame:
     )
 
 
-def latest_geography(report: DataFrame) -> DataFrame:
-    """Region, area and state of each customer's latest report line.
-
-    Dated lines beat undated ones; undated lines rank by season; remaining ties
-    go to the smallest territory with NULLs last.
-    """
+def _geography_key() -> Column:
+    """Ascending sort key of a report line: dated before undated, latest date, latest season, then territory."""
     undated = F.col("order_day").isNull()
-    key = F.struct(
+    return F.struct(
         undated.alias("u"),
         F.when(undated, F.lit(0)).otherwise(-F.unix_date("order_day")).alias("d"),
         F.when(undated, -F.col("season")).otherwise(F.lit(0)).alias("s"),
         *[k.alias(f"k{i}") for i, k in enumerate(_text_key("region") + _text_key("sales_area") + _text_key("state"))],
     )
-    geo = F.min_by(F.struct("region", "sales_area", "state"), key)
-    return report.groupBy("customer_id").agg(geo.alias("g")).select("customer_id", "g.region", "g.sales_area", "g.state")
 
 
-def report_status(report: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
+def report_season_rows(report: DataFrame) -> DataFrame:
+    """Per (customer, season) of report lines: ``lines``, ``quantity`` and the season's latest line's territory.
+
+    The small table the status panel, the latest geography and the season
+    bounds all derive from.  ``geo_key`` orders the seasons' territories so
+    that the best of the seasons' bests is the customer's latest.
+    """
+    return report.groupBy("customer_id", "season").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.sum("quantity").alias("quantity"),
+        F.min_by(F.struct("region", "sales_area", "state"), _geography_key()).alias("geo"),
+        F.min(_geography_key()).alias("geo_key"),
+    )
+
+
+def latest_geography_of(season_rows: DataFrame) -> DataFrame:
+    """Each customer's territory of its latest report line, from ``report_season_rows``."""
+    return season_rows.groupBy("customer_id").agg(F.min_by("geo", "geo_key").alias("g")).select(
+        "customer_id", "g.region", "g.sales_area", "g.state"
+    )
+
+
+def latest_geography(report: DataFrame) -> DataFrame:
+    """Region, area and state of each customer's latest report line.
+
+    Dated lines beat undated ones; undated lines rank by season; remaining ties
+    go to the smallest territory with NULLs last.
+    """
+    return latest_geography_of(report_season_rows(report))
+
+
+def report_status(season_rows: DataFrame, first: int, last: int, settings: Settings = DEFAULT) -> DataFrame:
     """Lifecycle status per customer and season on report lines (free goods count as activity).
 
-    Churn rows carry quantity 0; seasons start at the first KPI season.
+    ``season_rows`` comes from ``report_season_rows``; churn rows carry
+    quantity 0 and seasons start at the first KPI season.
     """
-    first, last = season_bounds(report)
-    if first is None:
-        first = last = settings.report_first_season
-    panel = dense_panel(season_totals(report, "customer_id"), "customer_id", first, last)
-    status = lifecycle_status(panel, churn_quantity="zero")
+    totals = season_rows.select("customer_id", "season", "lines", "quantity")
+    status = lifecycle_status(dense_panel(totals, "customer_id", first, last), churn_quantity="zero")
     return status.filter(F.col("season") >= settings.kpi_first_season)
 
 

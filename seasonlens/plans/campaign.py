@@ -16,36 +16,50 @@ from seasonlens.config import DEFAULT, Settings
 from seasonlens.operators import campaigns as ops
 from seasonlens.operators import contacts as contact_ops
 from seasonlens.operators.lines import report_lines, season_bounds
+from seasonlens.session import materialize
 from seasonlens.sources import tables
 
 
 @dataclass
 class ReportInputs:
-    report: DataFrame
+    """Report lines reduced to one checkpointed row per (customer, season), with their season bounds."""
+
+    season_rows: DataFrame
     first: int
     last: int
     settings: Settings
 
 
+def report_inputs(lines: DataFrame, settings: Settings = DEFAULT) -> ReportInputs:
+    """One scan of the order lines: report lines aggregated per (customer, season) and checkpointed.
+
+    Status, geography and season bounds all read this small table instead of
+    scanning the lines again for each of them.
+    """
+    season_rows = materialize(ops.report_season_rows(report_lines(lines, settings)))
+    first, last = season_bounds(season_rows)
+    if first is None:
+        first = last = settings.report_first_season
+    return ReportInputs(season_rows, first, last, settings)
+
+
 def _report(spark: SparkSession, root: str, settings: Settings) -> ReportInputs:
-    report = report_lines(tables.order_lines(spark, root), settings)
-    first, last = season_bounds(report)
-    return ReportInputs(report, first, last, settings)
+    return report_inputs(tables.order_lines(spark, root), settings)
 
 
 def customer_season_sales(spark: SparkSession, root: str, settings: Settings = DEFAULT) -> DataFrame:
     """Summed focus quantity per customer, season and territory (the report's sales base)."""
-    return ops.customer_season_sales(_report(spark, root, settings).report)
+    return ops.customer_season_sales(report_lines(tables.order_lines(spark, root), settings))
 
 
 def latest_customer_geography(spark: SparkSession, root: str, settings: Settings = DEFAULT) -> DataFrame:
     """Region, sales area and state of each customer's most recent report line."""
-    return ops.latest_geography(_report(spark, root, settings).report)
+    return ops.latest_geography(report_lines(tables.order_lines(spark, root), settings))
 
 
 def _status_with_geography(r: ReportInputs) -> tuple[DataFrame, DataFrame]:
-    status = ops.report_status(r.report, r.settings)
-    geography = ops.latest_geography(r.report)
+    status = ops.report_status(r.season_rows, r.first, r.last, r.settings)
+    geography = ops.latest_geography_of(r.season_rows)
     return status, geography
 
 
@@ -60,13 +74,11 @@ def report_customer_status(spark: SparkSession, root: str, settings: Settings =
 
 def build_campaign_base(lines: DataFrame, contacts: DataFrame, settings: Settings = DEFAULT) -> tuple[DataFrame, int, int]:
     """The campaign base from raw order lines and contacts, with its first and last season."""
-    report = report_lines(lines, settings)
-    _, last = season_bounds(report)
-    r = ReportInputs(report, settings.report_first_season, last, settings)
+    r = report_inputs(lines, settings)
     status, geography = _status_with_geography(r)
     summary = ops.contact_summary(contact_ops.customer_contacts(contacts, settings), settings)
-    base = ops.campaign_base(status, geography, summary, last, settings)
-    return base, settings.kpi_first_season, last
+    base = ops.campaign_base(status, geography, summary, r.last, settings)
+    return base, settings.kpi_first_season, r.last
 
 
 def _base(spark: SparkSession, root: str, settings: Settings) -> tuple[DataFrame, int, int]:
