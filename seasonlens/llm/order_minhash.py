@@ -7,9 +7,10 @@ that meet are aligned: their similarity is the number of shingles that match in
 order, divided by the number of different shingles of both.
 
 Exact copies are merged first.  Texts that meet are then compared with one
-centre for each group, the text met most often, and those unlike it get a new
-centre in the next pass, until a pass links nothing.  So the comparisons grow
-with the number of texts, not with the square of a group.
+centre for each group, the text met most often, unless links lead from one to
+the other already.  The next pass takes a new centre, until a pass links
+nothing.  So the comparisons grow with the number of texts, not with the square
+of a group.
 """
 
 from __future__ import annotations
@@ -99,7 +100,8 @@ def _sketcher(shingle_words: int, tables: int, minima: int):
                 keys = order_keys(*word_shingles(words, bounds, shingle_words), tables, minima)
                 flat = pa.array(np.ascontiguousarray(keys.T).reshape(-1).view(np.int64))
                 lists = pa.ListArray.from_arrays(pa.array(np.arange(0, len(flat) + 1, tables, dtype=np.int32)), flat)
-                yield pa.RecordBatch.from_arrays([ids, *(pa.array(p.view(np.int64)) for p in prints), lists], ["id", "print_a", "print_b", "keys"])
+                lengths = pa.array(np.maximum(counts[filled] - shingle_words + 1, 1))
+                yield pa.RecordBatch.from_arrays([ids, *(pa.array(p.view(np.int64)) for p in prints), lengths, lists], ["id", "print_a", "print_b", "length", "keys"])
 
     return sketch
 
@@ -109,6 +111,7 @@ def _sequencer(shingle_words: int):
         for batch in batches:
             for first, last, data, offsets in slices(batch.column(1)):
                 shingles, bounds = word_shingles(*hashed_words(data, offsets), shingle_words)
+                shingles = (shingles >> np.uint64(32)).astype(np.uint32)
                 found = [shingles[a:b].tobytes() for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(first, last - first), pa.array(found, pa.binary())], ["id", "shingles"])
 
@@ -119,7 +122,7 @@ def _aligner(threshold: float):
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             pairs = zip(batch.column(2), batch.column(3), strict=True)
-            alike = [aligned_similarity(np.frombuffer(a.as_buffer(), np.uint64), np.frombuffer(b.as_buffer(), np.uint64), threshold) >= threshold for a, b in pairs]
+            alike = [aligned_similarity(np.frombuffer(a.as_buffer(), np.uint32), np.frombuffer(b.as_buffer(), np.uint32), threshold) >= threshold for a, b in pairs]
             yield batch.select([0, 1]).filter(pa.array(alike, pa.bool_()))
 
     return align
@@ -136,35 +139,37 @@ def near_duplicates(
     """
     ship_package(docs.sparkSession)
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.lower(F.col(text_col)).alias("text")).where("id is not null")
-    sketches = materialize(texts.mapInArrow(_sketcher(shingle_words, tables, minima), "id long, print_a long, print_b long, keys array<long>"))
-    copies = materialize(sketches.groupBy("print_a", "print_b").agg(F.min("id").alias("first"), F.first("keys").alias("keys")))
-    links = sketches.join(copies, ["print_a", "print_b"]).where("id != first").select(F.col("first").alias("a"), F.col("id").alias("b"))
-    for found in _linked_texts(copies, texts, threshold, shingle_words):
-        links = links.union(found)
-    return texts.select("id").distinct().join(connected_components(links), "id", "left").select("id", F.coalesce("component_id", "id").alias("component_id"))
+    sketches = materialize(texts.mapInArrow(_sketcher(shingle_words, tables, minima), "id long, print_a long, print_b long, length long, keys array<long>"))
+    copies = materialize(sketches.groupBy("print_a", "print_b").agg(F.min("id").alias("first"), F.first("length").alias("length"), F.first("keys").alias("keys")))
+    classes = _text_classes(copies, texts, threshold, shingle_words).withColumnRenamed("id", "first")
+    named = copies.select("print_a", "print_b", "first").join(classes, "first", "left").select("print_a", "print_b", F.coalesce("component_id", "first").alias("component_id"))
+    found = sketches.select("id", "print_a", "print_b").join(named, ["print_a", "print_b"]).groupBy("id").agg(F.min("component_id").alias("component_id"))
+    return texts.select("id").distinct().join(found, "id", "left").select("id", F.coalesce("component_id", "id").alias("component_id"))
 
 
-def _linked_texts(copies: DataFrame, texts: DataFrame, threshold: float, shingle_words: int) -> Iterator[DataFrame]:
-    """Links between different texts, one table for each pass over the groups that met."""
-    keyed = copies.select(F.col("first").alias("id"), F.explode("keys").alias("key"))
+def _text_classes(copies: DataFrame, texts: DataFrame, threshold: float, shingle_words: int) -> DataFrame:
+    """(id, component_id) of the different texts that are linked with others."""
+    keyed = copies.select(F.col("first").alias("id"), "length", F.explode("keys").alias("key"))
     shared = keyed.groupBy("key").agg(F.count("*").alias("size")).where("size > 1")
     met = materialize(keyed.join(shared, "key"))
     rank = met.groupBy("id").agg(F.sum("size").alias("meetings"))
-    groups = materialize(met.join(rank, "id").select("key", "id", "meetings"))
-    sequences = materialize(texts.join(rank.select("id"), "id", "left_semi").mapInArrow(_sequencer(shingle_words), "id long, shingles binary"))
+    groups = materialize(met.join(rank, "id").select("key", "id", "length", "meetings", F.col("id").alias("class")))
+    sequences = materialize(texts.join(rank.select("id"), "id", "left_semi").dropDuplicates(["id"]).mapInArrow(_sequencer(shingle_words), "id long, shingles binary"))
     left, right = (sequences.select(F.col("id").alias(c), F.col("shingles").alias(f"{c}_shingles")) for c in "ab")
+    links, classes = None, None
     while True:
-        centres = groups.groupBy("key").agg(F.max(F.struct("meetings", (-F.col("id")).alias("back"))).alias("top"))
-        waiting = groups.join(centres, "key").withColumn("centre", -F.col("top.back")).where("id != centre")
-        pairs = waiting.select(F.col("centre").alias("a"), F.col("id").alias("b")).distinct()
-        found = materialize(
-            pairs.join(left, "a").join(right, "b").select("a", "b", "a_shingles", "b_shingles").mapInArrow(_aligner(threshold), "a long, b long")
-        )
+        top = F.max(F.struct("meetings", (-F.col("id")).alias("back"), "length", "class")).alias("top")
+        centres = groups.groupBy("key").agg(top, F.min("class").alias("low"), F.max("class").alias("high")).where("low != high").select("key", "top")
+        waiting = materialize(groups.join(centres, "key").withColumn("centre", -F.col("top.back")).where("id != centre"))
+        alike = F.least("length", "top.length") >= threshold * F.greatest("length", "top.length")
+        pairs = waiting.where(alike & (F.col("class") != F.col("top.class"))).select(F.least("centre", "id").alias("a"), F.greatest("centre", "id").alias("b")).distinct()
+        compared = pairs.join(left, "a").join(right, "b").select("a", "b", "a_shingles", "b_shingles")
+        found = materialize(compared.mapInArrow(_aligner(threshold), "a long, b long"))
         if found.isEmpty():
-            return
-        yield found
-        near = found.select(F.col("a").alias("centre"), F.col("b").alias("id"))
-        groups = materialize(waiting.join(near, ["centre", "id"], "left_anti").select("key", "id", "meetings"))
+            return classes or connected_components(found)
+        links = found if links is None else links.union(found)
+        classes = connected_components(links)
+        groups = waiting.select("key", "id", "length", "meetings").join(classes, "id", "left").select("key", "id", "length", "meetings", F.coalesce("component_id", "id").alias("class"))
 
 
 def keep_one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
