@@ -42,6 +42,8 @@ class Settings:
     # The campaign report looks at seasons from report_first_season on and
     # publishes KPIs from the season after it.
     report_first_season: int = 2014
+    # Season that training, scoring and scaling take unless told another.
+    default_season: int = 2019
     peak_threshold: float = 0.65
     phase_window: int = 2
     channels: tuple = CHANNELS

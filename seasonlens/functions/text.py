@@ -13,9 +13,14 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def strip(c) -> Column:
+    """Text without leading and trailing white space of any kind."""
+    return F.regexp_replace(_col(c), r"(?U)^\s+|\s+$", "")
+
+
 def trim_to_null(c) -> Column:
     """Leading and trailing white space removed; empty text becomes NULL."""
-    t = F.regexp_replace(_col(c), r"^\s+|\s+$", "")
+    t = strip(c)
     return F.when(t != F.lit(""), t)
 
 

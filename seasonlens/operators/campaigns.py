@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from seasonlens.config import DEFAULT, Settings
-from seasonlens.functions.text import growth, safe_ratio
+from seasonlens.functions.text import growth, safe_ratio, strip
 from seasonlens.operators.lifecycle import lifecycle_status
 from seasonlens.operators.lines import season_bounds
 from seasonlens.operators.panel import dense_panel
@@ -295,7 +295,7 @@ def market_areas(census: DataFrame, lines: DataFrame) -> DataFrame:
     from seasonlens.functions.dates import parse_dmy
     from seasonlens.functions.text import trim_to_null
 
-    farms = census.groupBy(F.trim(F.col("area")).alias("area")).agg(F.sum("total_farms").alias("total_farms"))
+    farms = census.groupBy(strip("area").alias("area")).agg(F.sum("total_farms").alias("total_farms"))
     seen = lines.select(trim_to_null("sales_area").alias("area"), "region", parse_dmy("order_date").alias("day")).filter(
         F.col("area").isNotNull() & F.col("region").isNotNull()
     )

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seasonlens.config import DEFAULT, Settings
+from seasonlens.functions.text import strip
 from seasonlens.functions.dates import parse_dmy, season_end, season_of, season_start
 from seasonlens.functions.labels import is_placeholder
 
@@ -43,7 +44,7 @@ def order_line_checks(lines: DataFrame, settings: Settings = DEFAULT) -> DataFra
         "date_outside_season": day.isNotNull() & F.col("season").isNotNull() & ((day < start) | (day > end)),
         "zero_quantity": F.col("quantity") == 0,
         "negative_quantity": F.col("quantity") < 0,
-        "blank_area": F.col("sales_area").isNull() | (F.trim(F.col("sales_area")) == ""),
+        "blank_area": F.col("sales_area").isNull() | (strip("sales_area") == ""),
     }
     return _report(identical_groups(lines), {k: F.coalesce(v, F.lit(False)) for k, v in checks.items()})
 

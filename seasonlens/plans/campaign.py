@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seasonlens.config import DEFAULT, Settings
+from seasonlens.functions.text import strip
 from seasonlens.operators import campaigns as ops
 from seasonlens.operators import contacts as contact_ops
 from seasonlens.operators.lines import report_lines, season_bounds
@@ -58,7 +59,7 @@ def latest_customer_geography(spark: SparkSession, root: str, settings: Settings
 
 
 def _status_with_geography(r: ReportInputs) -> tuple[DataFrame, DataFrame]:
-    status = ops.report_status(r.season_rows, r.first, r.last, r.settings)
+    status = ops.report_status(r.season_rows, min(r.first, r.settings.report_first_season), r.last, r.settings)
     geography = ops.latest_geography_of(r.season_rows)
     return status, geography
 
@@ -108,7 +109,7 @@ def market_size_by_area(spark: SparkSession, root: str) -> DataFrame:
 def load_market_size(spark: SparkSession, root: str) -> DataFrame:
     """Total farms per trimmed census area; areas listed twice with different padding add up."""
     census = tables.market_size(spark, root)
-    return census.groupBy(F.trim(F.col("area")).alias("area")).agg(
+    return census.groupBy(strip("area").alias("area")).agg(
         F.sum("total_farms").cast("long").alias("total_farms")
     )
 

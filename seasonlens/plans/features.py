@@ -42,9 +42,11 @@ class FeatureSpec:
     flags: list[str] = field(default_factory=list)
 
 
-def flag_vocabulary(contacts: DataFrame, settings: Settings = DEFAULT) -> list[str]:
-    """All ``contact_<channel>_<label>`` columns seen among customer contacts (a bounded label vocabulary)."""
+def flag_vocabulary(contacts: DataFrame, settings: Settings = DEFAULT, before: int | None = None) -> list[str]:
+    """All ``contact_<channel>_<label>`` columns seen among customer contacts, of seasons before ``before`` if given."""
     customer = contact_ops.customer_contacts(contacts, settings)
+    if before is not None:
+        customer = customer.filter(F.col("season") < before)
     combos = contact_ops.occurrences(customer, settings).select(F.concat_ws("_", "channel", "label").alias("c")).distinct()
     return sorted(FLAG_PREFIX + r["c"] for r in combos.collect())
 
@@ -68,7 +70,7 @@ def feature_cube(lines: DataFrame, season: int | None, settings: Settings = DEFA
 
 
 def customer_feature_rows(
-    lines: DataFrame, season: int | None, scoring: bool, settings: Settings, quartiles=None, cube: DataFrame | None = None
+    lines: DataFrame, season: int | None, scoring: bool, settings: Settings, quartiles=None, cube: DataFrame | None = None, fit_before: int | None = None
 ):
     """Customer block with choices, territory, timing, non-focus history and size band."""
     cube = cube if cube is not None else feature_cube(lines, season, settings)
@@ -84,6 +86,8 @@ def customer_feature_rows(
     block = block.join(fops.non_focus_history(rows, other, h.first, settings.lags), ["customer_id", "season"], "left")
     if quartiles is None:
         train_rows = h.snapshot().filter(F.col("qty_lag1") > 0) if scoring else rows
+        if fit_before is not None:
+            train_rows = train_rows.filter(F.col("season") < fit_before)
         quartiles = choices.quartiles(train_rows.select(F.col("qty_lag1").cast("double").alias("q")), "q")
     block = choices.size_band(block, "qty_lag1", bounds=quartiles)
     return block, h, quartiles
@@ -98,11 +102,15 @@ def build_features(
     spec: FeatureSpec | None = None,
     contact_lag: int = 0,
     cube: DataFrame | None = None,
+    fit_before: int | None = None,
 ) -> tuple[DataFrame, FeatureSpec]:
-    """The full feature table (training or scoring) and the spec a scoring build must reuse."""
+    """The full feature table (training or scoring) and the spec a scoring build must reuse.
+
+    With ``fit_before``, quartiles and flag vocabulary come from target seasons before it.
+    """
     spec = spec or FeatureSpec()
     cube = cube if cube is not None else feature_cube(lines, season, settings)
-    block, h, quartiles = customer_feature_rows(lines, season, scoring, settings, spec.quartiles, cube)
+    block, h, quartiles = customer_feature_rows(lines, season, scoring, settings, spec.quartiles, cube, fit_before)
     last = h.last + (1 if scoring else 0)
     retailers = fops.retailer_block(fops.retailer_panel(h.focus, h.first, last), settings.lags)
     products = fops.prefixed(
@@ -114,7 +122,7 @@ def build_features(
     vocabulary = spec.flags
     if contacts is not None:
         if not vocabulary and not scoring:
-            vocabulary = flag_vocabulary(contacts, settings)
+            vocabulary = flag_vocabulary(contacts, settings, None if fit_before is None else fit_before - contact_lag)
         flags = flag_block(contacts, vocabulary, contact_lag, settings)
     table = fops.attach_blocks(block, retailers, products, market, flags)
     return fops.fill_missing(table), FeatureSpec(quartiles, vocabulary)
@@ -124,10 +132,6 @@ def _inputs(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
     return tables.order_lines(spark, root), tables.contacts(spark, root)
 
 
-def latest_season(lines: DataFrame, settings: Settings = DEFAULT) -> int:
-    return season_bounds(focus_lines(lines, settings))[1]
-
-
 def customer_features(spark: SparkSession, root: str, settings: Settings = DEFAULT) -> DataFrame:
     """Full customer feature block per customer and target season (missing values kept)."""
     block, _, _ = customer_feature_rows(tables.order_lines(spark, root), None, False, settings)

@@ -28,15 +28,17 @@ def _out(spark: SparkSession, root: str, name: str) -> str:
 def ingest_order_lines(spark: SparkSession, root: str) -> DataFrame:
     """Load the order-line export by season; rows without customer, season or a valid date are quarantined."""
     out, bad = _out(spark, root, "order_lines_clean"), _out(spark, root, "order_lines_quarantine")
-    ingest.ingest(ingest.split_order_lines(tables.order_lines(spark, root)), out, bad)
-    return ingest.read_ingested(spark, out, ingest.ORDER_LINE_COLUMNS)
+    split = ingest.split_order_lines(tables.order_lines(spark, root))
+    ingest.ingest(split, out, bad)
+    return ingest.read_ingested(spark, out, ingest.ORDER_LINE_COLUMNS, split.clean.schema)
 
 
 def ingest_contacts(spark: SparkSession, root: str, settings: Settings = DEFAULT) -> DataFrame:
     """Load the contact log by season with party types; undated rows are quarantined."""
     out, bad = _out(spark, root, "contacts_clean"), _out(spark, root, "contacts_quarantine")
-    ingest.ingest(ingest.split_contacts(tables.contacts(spark, root), settings), out, bad)
-    return ingest.read_ingested(spark, out, ingest.CONTACT_COLUMNS)
+    split = ingest.split_contacts(tables.contacts(spark, root), settings)
+    ingest.ingest(split, out, bad)
+    return ingest.read_ingested(spark, out, ingest.CONTACT_COLUMNS, split.clean.schema)
 
 
 def replace_season_delivery(spark: SparkSession, root: str) -> DataFrame:

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import hashlib
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,12 +19,12 @@ from seasonlens.config import DEFAULT, Settings
 from seasonlens.functions.text import trim_to_null
 from seasonlens.operators import model as mops
 from seasonlens.operators import selection
-from seasonlens.operators.lines import focus_lines, season_bounds
+from seasonlens.operators.lines import focus_lines
 from seasonlens.plans.customer import customer_activity_history
 from seasonlens.plans.features import FLAG_PREFIX, TEXT_FEATURES, FeatureSpec, build_features, project
 from seasonlens.session import job_path, materialize
 from seasonlens.sources import tables
-from seasonlens.sources.sinks import read_season, write_season
+from seasonlens.sources.sinks import read_season, replace_table, write_season
 
 HISTORY_FEATURES = [
     "active_lags",
@@ -41,10 +42,6 @@ def _model_root(spark: SparkSession, root: str) -> str:
     return job_path(spark, f"retention-{hashlib.sha1(root.encode()).hexdigest()[:10]}")
 
 
-def _default_season(spark: SparkSession, root: str, settings: Settings) -> int:
-    return season_bounds(focus_lines(tables.order_lines(spark, root), settings))[1]
-
-
 def feature_correlations(spark: SparkSession, root: str, settings: Settings = DEFAULT) -> DataFrame:
     """Pearson correlation of each history feature with the retention label, ranked."""
     rows = customer_activity_history(spark, root, settings)
@@ -54,8 +51,8 @@ def feature_correlations(spark: SparkSession, root: str, settings: Settings = DE
 
 
 def min_max_scaled_history(spark: SparkSession, root: str, season: int | None = None, settings: Settings = DEFAULT) -> DataFrame:
-    """History features scaled to 0..1 with bounds from the seasons before ``season`` (default: latest)."""
-    season = season or _default_season(spark, root, settings)
+    """History features scaled to 0..1 with bounds from the seasons before ``season`` (default: the settings' season)."""
+    season = season or settings.default_season
     rows = customer_activity_history(spark, root, settings)
     bounds = selection.fit_min_max(rows.filter(F.col("season") < season), HISTORY_FEATURES)
     return selection.apply_min_max(rows, bounds).select("customer_id", "season", *HISTORY_FEATURES)
@@ -77,12 +74,12 @@ def code_values(lines: DataFrame, season: int, settings: Settings = DEFAULT) ->
 
 def category_codes(spark: SparkSession, root: str, season: int | None = None, settings: Settings = DEFAULT) -> DataFrame:
     """Integer codes of region, sales area, product and retailer values in code-point order."""
-    season = season or _default_season(spark, root, settings)
+    season = season or settings.default_season
     return selection.category_codes(code_values(tables.order_lines(spark, root), season, settings))
 
 
 def _training(spark: SparkSession, root: str, season: int | None, settings: Settings):
-    season = season or _default_season(spark, root, settings)
+    season = season or settings.default_season
     table, spec = build_features(tables.order_lines(spark, root), tables.contacts(spark, root), season, False, settings)
     return materialize(table), spec, season
 
@@ -97,21 +94,24 @@ def select_features(spark: SparkSession, root: str, season: int | None = None, s
     """The training table reduced to the best-correlated features, contact flags and text columns."""
     table, _, season = _training(spark, root, season, settings)
     informative = selection.drop_uninformative(table, (FLAG_PREFIX,))
-    selected, _ = _select(informative, season, settings)
+    selected, _ = _select(informative, season, settings.selected_features)
     return selected
 
 
-def _select(table: DataFrame, season: int, settings: Settings) -> tuple[DataFrame, list[str]]:
-    """Rank on the training seasons only, then project the whole table."""
-    _, chosen = selection.select_features(
-        table.filter(F.col("season") < season), "label", settings.selected_features, (FLAG_PREFIX,)
-    )
+def _select(table: DataFrame, season: int, places: int) -> tuple[DataFrame, list[str]]:
+    """Rank on the training seasons only, then project the whole table; the label takes one of the places."""
+    _, chosen = selection.select_features(table.filter(F.col("season") < season), "label", places, (FLAG_PREFIX,))
     flags = [c for c in table.columns if c.startswith(FLAG_PREFIX)]
     text = [c for c in TEXT_FEATURES if c in table.columns]
     keep = ["customer_id", "season", "label", *chosen, *flags, *text]
     return table.select(*[F.col(f"`{c}`") for c in keep]), chosen
 
 
+def saved_training_path(out: str, season: int) -> str:
+    """Folder of the training table selected for ``season``; its rows keep their own target seasons."""
+    return f"{out}/training_table/{season}"
+
+
 def train_retention(
     spark: SparkSession,
     lines: DataFrame,
@@ -121,12 +121,16 @@ def train_retention(
     settings: Settings = DEFAULT,
     contact_lag: int = 0,
 ) -> dict:
-    """Train, evaluate and save the retention model for ``season``; returns the run figures."""
-    table, spec = build_features(lines, contacts, season, False, settings, contact_lag=contact_lag)
+    """Train, evaluate and save the retention model for ``season``; returns the run figures.
+
+    Quartiles, flag vocabulary, dropped columns, codes and scaling come from the
+    seasons before ``season`` alone.
+    """
+    table, spec = build_features(lines, contacts, season, False, settings, contact_lag=contact_lag, fit_before=season)
     table = materialize(table)
-    informative = selection.drop_uninformative(table, (FLAG_PREFIX,))
-    selected, chosen = _select(informative, season, settings)
-    write_season(selected, out, "training_table", season)
+    informative = table.select(selection.drop_uninformative(table.filter(F.col("season") < season), (FLAG_PREFIX,)).columns)
+    selected, chosen = _select(informative, season, settings.selected_features + 1)
+    replace_table(selected, saved_training_path(out, season))
 
     codes = materialize(selection.category_codes(code_values(lines, season, settings)))
     text = [c for c in TEXT_FEATURES if c in selected.columns]
@@ -182,8 +186,8 @@ def predict_retention(
 
 
 def train_retention_job(spark: SparkSession, root: str, season: int | None = None, settings: Settings = DEFAULT) -> DataFrame:
-    """Train and save the next-season retention model for ``season`` (default: latest); one summary row."""
-    season = season or _default_season(spark, root, settings)
+    """Train and save the next-season retention model for ``season`` (default: the settings' season); one summary row."""
+    season = season or settings.default_season
     figures = train_retention(spark, tables.order_lines(spark, root), tables.contacts(spark, root), season, _model_root(spark, root), settings)
     return spark.createDataFrame(
         [(figures["season"], figures["train_rows"], figures["holdout_rows"], figures["features"], figures["holdout_auc"])],
@@ -191,17 +195,26 @@ def train_retention_job(spark: SparkSession, root: str, season: int | None = Non
     )
 
 
+def _model_saved(spark: SparkSession, out: str, season: int) -> bool:
+    """Whether a training run has finished; its category codes are written last.  Any other error is raised."""
+    try:
+        spark.read.parquet(f"{out}/model/season={season}/codes")
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return False
+        raise
+    return True
+
+
 def predict_retention_job(spark: SparkSession, root: str, season: int | None = None, settings: Settings = DEFAULT) -> DataFrame:
-    """Write next-season retention predictions for the customers active in ``season`` (default: latest).
+    """Write next-season retention predictions for the customers active in ``season`` (default: the settings' season).
 
     Trains the season's model first when none has been saved yet.
     """
-    season = season or _default_season(spark, root, settings)
+    season = season or settings.default_season
     out = _model_root(spark, root)
     lines, contacts = tables.order_lines(spark, root), tables.contacts(spark, root)
-    try:
-        mops.load(spark, f"{out}/model/season={season}")
-    except Exception:
+    if not _model_saved(spark, out, season):
         train_retention(spark, lines, contacts, season, out, settings)
     return predict_retention(spark, lines, contacts, season, out, settings)
 
@@ -213,7 +226,7 @@ def retention_model_planted_signal(spark: SparkSession, root: str, season: int |
     the six lags; a correct learner must nearly separate it.  The model is
     saved, reloaded and must reproduce its scores exactly.
     """
-    season = season or _default_season(spark, root, settings)
+    season = season or settings.default_season
     rows = customer_activity_history(spark, root, settings).withColumn(
         "planted", (F.col("active_lags") >= 4).cast("int")
     ).drop("label")

@@ -11,6 +11,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from seasonlens.config import DEFAULT, Settings
 from seasonlens.functions.dates import parse_dmy, season_of
@@ -109,9 +110,9 @@ def ingest(split: Split, out: str, quarantine_out: str) -> None:
     replace_table(split.quarantine, quarantine_out)
 
 
-def read_ingested(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
-    """A stored season-partitioned table with its columns in their usual order."""
-    return spark.read.parquet(path).select(*columns)
+def read_ingested(spark: SparkSession, path: str, columns: list[str], schema: StructType) -> DataFrame:
+    """A stored season-partitioned table with its columns in their usual order, also if it has no rows."""
+    return spark.read.schema(schema).parquet(path).select(*columns)
 
 
 def store_order_lines(lines: DataFrame, store: str) -> None:

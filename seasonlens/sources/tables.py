@@ -43,14 +43,16 @@ def order_redelivery(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "order_redelivery")
 
 
-def stream_table(spark: SparkSession, root: str, name: str, files_per_batch: int = 1) -> DataFrame:
+def stream_table(spark: SparkSession, root: str, name: str, bytes_per_batch: int = 1 << 30) -> DataFrame:
     """Read table ``name`` as a file stream; new files arriving in its folder become new batches.
 
     A table stored as a folder is streamed as such; a table stored as a single
-    file is streamed from the table folder, filtered to that file name.
+    file is streamed from the table folder, filtered to that file name.  Spark's own
+    file listing tells which it is, so any storage that Spark reads will do.
     """
     path = table_path(root, name)
-    reader = spark.readStream.schema(TABLES[name]).option("maxFilesPerTrigger", files_per_batch)
-    if os.path.isdir(path):
+    reader = spark.readStream.schema(TABLES[name]).option("maxBytesPerTrigger", bytes_per_batch)
+    files = spark.read.schema(TABLES[name]).parquet(path).inputFiles()
+    if not any(file.endswith(f"/{os.path.basename(path)}") for file in files):
         return reader.parquet(path)
     return reader.option("pathGlobFilter", os.path.basename(path)).parquet(root)
