@@ -9,13 +9,16 @@ whatever the number of documents.
 
 from __future__ import annotations
 
+from array import array
 from bisect import bisect_right
 from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
+from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -23,34 +26,43 @@ from tokenizers import Tokenizer
 from seasonlens.llm.workers import ship_package
 from seasonlens.session import materialize
 
-# Words whose ids a worker remembers before it starts afresh.
-REMEMBERED_WORDS = 800_000
-# Control characters that Python counts as white space and the tokenizer doesn't.
-_UNSURE = {"\x1c", "\x1d", "\x1e", "\x1f"}
+# Words and parts of words whose ids a worker remembers before it starts afresh.
+REMEMBERED_WORDS, REMEMBERED_PARTS = 200_000, 500_000
+# Control characters that Python counts as white space and the tokenizer doesn't, and
+# letters whose lower case depends on what stands next to them or is longer.
+_UNSURE = {"\x1c", "\x1d", "\x1e", "\x1f", "\u03a3", "\u0130"}
+# The tokenizer's own rule for parts of a lower-case word, which it encodes separately.
+_PARTS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
 
 
 class WordTokenizer:
-    """Ids of whole texts from a tokenizer that never joins characters across white space."""
+    """Ids of whole texts from a tokenizer that encodes the parts of words separately."""
 
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
-        self.known: dict[str, bytes] = {}
+        self.words: dict[str, bytes] = {}
+        self.parts: dict[str, bytes] = {}
 
     def ids(self, text: str) -> bytes:
         """Little-endian unsigned 32-bit ids, without special tokens."""
-        if not _UNSURE.isdisjoint(text):
+        if not _UNSURE.isdisjoint(text) or not is_normalized("NFC", text):
             return self._encode([text])[0]
-        words = text.split()
-        if len(self.known) > REMEMBERED_WORDS:
-            self.known.clear()
-        new = list(set(words).difference(self.known))
+        words = text.lower().split()
+        if len(self.words) > REMEMBERED_WORDS:
+            self.words.clear()
+        if len(self.parts) > REMEMBERED_PARTS:
+            self.parts.clear()
+        cut = {word: _PARTS.findall(word) for word in set(words).difference(self.words)}
+        new = list({part for parts in cut.values() for part in parts}.difference(self.parts))
         if new:
-            self.known.update(zip(new, self._encode(new), strict=True))
-        return b"".join(map(self.known.__getitem__, words))
+            self.parts.update(zip(new, self._encode(new), strict=True))
+        for word, parts in cut.items():
+            self.words[word] = b"".join(map(self.parts.__getitem__, parts))
+        return b"".join(map(self.words.__getitem__, words))
 
     def _encode(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        return [array("I", e.ids).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
 
 @lru_cache(maxsize=1)

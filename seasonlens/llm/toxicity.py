@@ -27,7 +27,7 @@ from seasonlens.session import materialize
 
 EDGE_SIGNS = ".,;:!?()[]{}\"'"
 # Words whose scores a worker remembers before it starts afresh.
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 300_000
 # Bias of a model that could learn nothing: every text scores 0, or nearly.
 NEVER = -30.0
 
@@ -90,9 +90,9 @@ def learn_toxicity(
 
 
 def _text_counts(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """In how many of a batch's texts each feature occurs."""
+    """In how many texts each feature occurs, for a thousand texts at a time."""
     for frame in frames:
-        for toxic, texts in frame.groupby("toxic")["text"]:
+        for (toxic, _), texts in frame.groupby(["toxic", np.arange(len(frame)) // 1000])["text"]:
             counts: Counter = Counter()
             for text in texts:
                 counts.update({feature for word in different_words(text) for feature in word_features(word)})
