@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seasonlens.session import materialize
@@ -37,12 +37,23 @@ def connected_components(links: DataFrame) -> DataFrame:
             .distinct()
         )
         stars = materialize(small)
+        del lowest, large, root, small
+        release_shuffles(stars.sparkSession)
         before, state = state, _state(stars)
         if state == before:
             break
     return stars.select(F.col("u").alias("id"), F.col("v").alias("component_id")).union(stars.select("v", "v").distinct())
 
 
+def release_shuffles(spark: SparkSession) -> None:
+    """Free the executors' disks of shuffle files that no table needs any more.
+
+    Spark deletes them once the driver's JVM has collected the tables they
+    belonged to, which in a loop of small passes may otherwise take half an hour.
+    """
+    spark.sparkContext._jvm.System.gc()
+
+
 def _state(stars: DataFrame) -> tuple:
     """Row count and checksum of the links; equal states mean nothing moved."""
     return tuple(stars.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first())

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seasonlens.llm.batches import slices
-from seasonlens.llm.components import connected_components
+from seasonlens.llm.components import connected_components, release_shuffles
 from seasonlens.llm.shingles import hashed_words, mix, word_shingles
 from seasonlens.llm.workers import ship_package
 from seasonlens.session import materialize
@@ -168,6 +168,8 @@ def _text_classes(copies: DataFrame, texts: DataFrame, threshold: float, shingle
         if found.isEmpty():
             return classes or connected_components(found)
         links = found if links is None else links.union(found)
+        del centres, pairs, compared
+        release_shuffles(texts.sparkSession)
         classes = connected_components(links)
         groups = waiting.select("key", "id", "length", "meetings").join(classes, "id", "left").select("key", "id", "length", "meetings", F.coalesce("component_id", "id").alias("class"))
 
