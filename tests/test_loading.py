@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from helpers import line, write_tables
+
 from seasonlens.sources import ingest, tables
 from seasonlens.sources.raw import read_contacts_csv, read_order_lines_csv
 from seasonlens.sources.schemas import ORDER_LINES
@@ -63,3 +65,16 @@ def test_csv_round_trip_with_semicolons_and_latin1(spark, tmp_path):
     df = read_order_lines_csv(spark, str(lines))
     assert "distribution_channel" not in df.columns
     assert df.first().quantity == 1.5 and df.first().season == 2016
+
+
+def test_csv_columns_are_found_by_header_name(spark, tmp_path):
+    names = [f.name for f in ORDER_LINES.fields]
+    values = dict.fromkeys(names, "x") | {"customer_id": "NE1", "retailer_id": "39", "season": "2016", "quantity": "1.5"}
+    swapped = ["retailer_id", "customer_id", *names[2:]]
+    for name, order in (("plain", names), ("swapped", swapped)):
+        header = ["Client No" if c == "customer_id" else c for c in order]
+        (tmp_path / name).write_text(";".join(header) + "\n" + ";".join(values[c] for c in order) + "\n", encoding="utf-8")
+    plain, other = (read_order_lines_csv(spark, str(tmp_path / n), {"Client No": "customer_id"}).collect() for n in ("plain", "swapped"))
+    assert plain == other and (plain[0].customer_id, plain[0].season, plain[0].quantity) == ("NE1", 2016, 1.5)
+    with pytest.raises(ValueError, match="customer_id"):
+        read_order_lines_csv(spark, str(tmp_path / "plain"))
