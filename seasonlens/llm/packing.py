@@ -9,6 +9,7 @@ whatever the number of documents.
 
 from __future__ import annotations
 
+import os
 from array import array
 from bisect import bisect_right
 from collections import Counter
@@ -67,6 +68,8 @@ class WordTokenizer:
 
 @lru_cache(maxsize=1)
 def _tokenizer(definition: str) -> WordTokenizer:
+    # A task has one core; threads of the tokenizer's own would take those of other tasks.
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
     return WordTokenizer(definition)
 
 
