@@ -11,10 +11,11 @@ import hashlib
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from seasonlens.config import DEFAULT, Settings
 from seasonlens.session import job_path
-from seasonlens.sources import ingest, tables
+from seasonlens.sources import ingest, season_store, tables
 from seasonlens.sources.schemas import ORDER_LINES
 
 log = logging.getLogger(__name__)
@@ -41,10 +42,20 @@ def ingest_contacts(spark: SparkSession, root: str, settings: Settings = DEFAULT
     return ingest.read_ingested(spark, out, ingest.CONTACT_COLUMNS, split.clean.schema)
 
 
+def stored_order_lines(spark: SparkSession, root: str) -> str:
+    """The season store of the order lines below ``root``, built unless those very files are stored already."""
+    lines = tables.order_lines(spark, root)
+    file = F.xxhash64("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
+    files = lines.select(file.alias("file")).distinct().agg(F.count("*").alias("n"), F.bit_xor("file").alias("mark")).first()
+    store = f"{_out(spark, root, 'order_lines_store')}/{files['n']}-{(files['mark'] or 0) & (2**64 - 1):016x}"
+    if not season_store.is_stored(spark, store):
+        season_store.deliver(lines, store)
+    return store
+
+
 def replace_season_delivery(spark: SparkSession, root: str) -> DataFrame:
-    """Store the order lines by season, then swap in every season the re-delivery covers."""
-    store = _out(spark, root, "order_lines_store")
-    ingest.store_order_lines(tables.order_lines(spark, root), store)
-    result = ingest.replace_delivered_seasons(spark, store, tables.order_redelivery(spark, root))
+    """Swap every season that the re-delivery covers into the stored order lines."""
+    store = stored_order_lines(spark, root)
+    result = ingest.replace_delivered_seasons(store, tables.order_redelivery(spark, root))
     log.info("replaced seasons %s; rejected %d re-delivered lines without a season", result["seasons"], result["rejected"])
-    return spark.read.schema(ORDER_LINES).parquet(store).select(*ORDER_LINES.fieldNames())
+    return season_store.read_stored(spark, store, ORDER_LINES)

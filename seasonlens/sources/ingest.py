@@ -16,7 +16,8 @@ from pyspark.sql.types import StructType
 from seasonlens.config import DEFAULT, Settings
 from seasonlens.functions.dates import parse_dmy, season_of
 from seasonlens.functions.text import trim_to_null
-from seasonlens.sources.sinks import replace_partitions, replace_table
+from seasonlens.sources.season_store import deliver
+from seasonlens.sources.sinks import replace_table
 
 ORDER_LINE_COLUMNS = [
     "customer_id",
@@ -115,22 +116,11 @@ def read_ingested(spark: SparkSession, path: str, columns: list[str], schema: St
     return spark.read.schema(schema).parquet(path).select(*columns)
 
 
-def store_order_lines(lines: DataFrame, store: str) -> None:
-    """Store raw order lines by season (lines without a season go to the NULL partition)."""
-    replace_table(lines, store, partition_by="season")
-
-
-def replace_delivered_seasons(spark: SparkSession, store: str, redelivery: DataFrame) -> dict:
-    """Replace every stored season that ``redelivery`` covers by the re-delivered lines.
+def replace_delivered_seasons(store: str, redelivery: DataFrame) -> dict:
+    """Replace every season of ``store`` that ``redelivery`` covers by the re-delivered lines.
 
     Other seasons are left untouched.  Re-delivered lines without a season are
-    rejected and counted.  Replacing is idempotent: a rerun, also after a stop,
-    rewrites the same seasons with the same lines.
+    rejected and counted.  A rerun, also after a stop, gives the same table.
     """
-    delivered = redelivery.filter(F.col("season").isNotNull())
-    stats = redelivery.agg(
-        F.count(F.when(F.col("season").isNull(), F.lit(1))).alias("rejected"),
-        F.collect_set("season").alias("seasons"),
-    ).first()
-    replace_partitions(delivered, store, "season")
-    return {"rejected": int(stats["rejected"]), "seasons": sorted(stats["seasons"])}
+    rejected = redelivery.filter(F.col("season").isNull()).count()
+    return {"rejected": rejected, "seasons": deliver(redelivery.filter(F.col("season").isNotNull()), store)}

@@ -7,7 +7,8 @@ import os
 import pytest
 from helpers import line, write_tables
 
-from seasonlens.sources import ingest, tables
+from seasonlens.plans import loading
+from seasonlens.sources import ingest, season_store, tables
 from seasonlens.sources.raw import read_contacts_csv, read_order_lines_csv
 from seasonlens.sources.schemas import ORDER_LINES
 
@@ -38,13 +39,44 @@ def test_replace_season_is_idempotent(spark, tmp_path):
     new = [line("NE1", 2019, 5), line("NE1", 2019, 5), line("NE9", None, 7)]
     root = write_tables(spark, str(tmp_path / "t"), order_lines=old, redelivery=new)
     store = str(tmp_path / "store")
-    ingest.store_order_lines(tables.order_lines(spark, root), store)
-    first = ingest.replace_delivered_seasons(spark, store, tables.order_redelivery(spark, root))
-    snapshot = sorted((r.customer_id, r.season, r.quantity) for r in spark.read.schema(ORDER_LINES).parquet(store).collect())
-    second = ingest.replace_delivered_seasons(spark, store, tables.order_redelivery(spark, root))
-    again = sorted((r.customer_id, r.season, r.quantity) for r in spark.read.schema(ORDER_LINES).parquet(store).collect())
+    season_store.deliver(tables.order_lines(spark, root), store)
+    first = ingest.replace_delivered_seasons(store, tables.order_redelivery(spark, root))
+    snapshot = _stored(spark, store)
+    second = ingest.replace_delivered_seasons(store, tables.order_redelivery(spark, root))
     assert first == second == {"rejected": 1, "seasons": [2019]}
-    assert snapshot == again == sorted([("NE1", 2018, 1.0), ("NE1", 2019, 5.0), ("NE1", 2019, 5.0), ("NE3", None, 4.0)])
+    assert snapshot == _stored(spark, store) == sorted([("NE1", 2018, 1.0), ("NE1", 2019, 5.0), ("NE1", 2019, 5.0), ("NE3", None, 4.0)])
+
+
+def _stored(spark, store):
+    return sorted((r.customer_id, r.season, r.quantity) for r in season_store.read_stored(spark, store, ORDER_LINES).collect())
+
+
+@pytest.mark.parametrize("step", ["write_lines", "list_seasons"])
+def test_a_stopped_replacement_leaves_the_old_season(spark, tmp_path, monkeypatch, step):
+    old, new = (spark.createDataFrame(rows, ORDER_LINES) for rows in ([line("NE1", 2018, 1), line("NE1", 2019, 2)], [line("NE2", 2019, 3)]))
+    store = str(tmp_path / "store")
+    season_store.deliver(old, store)
+    files = {p: p.stat().st_mtime_ns for p in (tmp_path / "store" / "lines").rglob("*.parquet")}
+
+    def stop(*_):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patched, pytest.raises(KeyboardInterrupt):
+        patched.setattr(season_store, step, stop)
+        season_store.deliver(new, store)
+    assert _stored(spark, store) == [("NE1", 2018, 1.0), ("NE1", 2019, 2.0)]
+    season_store.deliver(new, store)
+    assert _stored(spark, store) == [("NE1", 2018, 1.0), ("NE2", 2019, 3.0)]
+    assert files == {p: p.stat().st_mtime_ns for p in files}
+
+
+def test_a_changed_source_is_stored_anew(spark, tmp_path):
+    root = write_tables(spark, str(tmp_path / "t"), order_lines=[line("NE1", 2018, 1)], redelivery=[line("NE1", 2019, 5)])
+    assert loading.replace_season_delivery(spark, root).count() == 2
+    assert loading.stored_order_lines(spark, root) == loading.stored_order_lines(spark, root)
+    write_tables(spark, root, order_lines=[line("NE7", 2017, 1)])
+    assert {r.customer_id for r in loading.replace_season_delivery(spark, root).collect()} == {"NE7", "NE1"}
+    assert loading.replace_season_delivery(spark, root).filter("season = 2018").count() == 0
 
 
 def test_csv_round_trip_with_semicolons_and_latin1(spark, tmp_path):
