@@ -15,7 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seasonlens.operators import history
-from seasonlens.operators.cube import cube_totals
+from seasonlens.operators.choices import attach_previous, season_profile
+from seasonlens.operators.cube import cube_totals, focus_part, other_part
 from seasonlens.operators.joins import lookup_join
 from seasonlens.operators.panel import dense_panel
 
@@ -50,14 +51,14 @@ def customer_block(snapshot_rows: DataFrame, lags: int) -> DataFrame:
     return snapshot_rows.select("customer_id", "season", F.col("label").cast("int").alias("label"), *[c.alias(n) for n, c in cols.items()])
 
 
-def non_focus_history(targets: DataFrame, other_totals: DataFrame, first: int, lags: int) -> DataFrame:
+def non_focus_history(targets: DataFrame, other_totals: DataFrame, first: int, lags: int, key: str = "customer_id") -> DataFrame:
     """Non-focus quantity and lines of each target row over its lag seasons (not before ``first``)."""
     other = other_totals.withColumnRenamed("season", "bought")
     window = (F.col("bought") >= F.greatest(F.col("season") - lags, F.lit(first))) & (F.col("bought") <= F.col("season") - 1)
     return (
-        targets.select("customer_id", "season")
-        .join(other, "customer_id", "left")
-        .groupBy("customer_id", "season")
+        targets.select(key, "season")
+        .join(other, key, "left")
+        .groupBy(key, "season")
         .agg(
             F.coalesce(F.sum(F.when(window, F.col("quantity"))), F.lit(0.0)).alias("non_focus_qty"),
             F.coalesce(F.sum(F.when(window, F.col("lines"))), F.lit(0)).cast("long").alias("non_focus_lines"),
@@ -66,30 +67,39 @@ def non_focus_history(targets: DataFrame, other_totals: DataFrame, first: int, l
 
 
 def retailer_panel(focus_cube: DataFrame, first: int, last: int) -> DataFrame:
-    """Dense retailer x season panel of focus purchases with distinct customers, from cube rows."""
-    totals = cube_totals(focus_cube, "retailer_id", {"customers": "customer_id"})
+    """Dense retailer x season panel of focus purchases with distinct products and customers, from cube rows."""
+    totals = cube_totals(focus_cube, "retailer_id", {"products": "product", "customers": "customer_id"})
     return dense_panel(totals, "retailer_id", first, last)
 
 
-def retailer_block(panel: DataFrame, lags: int, prefix: str = "RET_") -> DataFrame:
-    """Retailer history per (retailer, target season) for every target season of the panel."""
-    snap = history.lag_snapshot(panel, "retailer_id", {"qty": "quantity", "lines": "lines", "customers": "customers"}, lags)
+def retailer_block(cube: DataFrame, first: int, last: int, lags: int, prefix: str = "RET_") -> DataFrame:
+    """Retailer history per (retailer, target season) for every target season after ``first`` up to ``last``.
+
+    Home region and area and the days of purchase describe the season before the target.
+    """
+    focus = focus_part(cube)
+    measures = {"qty": "quantity", "lines": "lines", "products": "products", "customers": "customers"}
+    snap = history.lag_snapshot(retailer_panel(focus, first, last), "retailer_id", measures, lags)
     cols: dict[str, Column] = {}
-    for measure, cast in (("qty", "double"), ("lines", "long"), ("customers", "long")):
+    for measure, cast in (("qty", "double"), ("lines", "long"), ("products", "long"), ("customers", "long")):
         for k, c in enumerate(history.lag_cols(measure, lags), start=1):
             cols[f"{measure}_lag{k}"] = c.cast(cast)
+    for k, f in enumerate(history.active_flags("qty", lags), start=1):
+        cols[f"is_active_lag{k}"] = f
     cols.update(history.activity_stats(lags))
+    cols.update(mean_max("products", lags, "products"))
     cols.update(mean_max("customers", lags, "customers"))
     cols.update({k: v.cast("double") for k, v in history.lag_differences("qty", lags, "diff_qty").items()})
+    cols.update({k: v.cast("long") for k, v in history.lag_differences("lines", lags, "diff_lines").items()})
     cols.update(history.peak_shares("qty", lags, "peak_share"))
     cols["qty_ratio"] = history.recent_ratio("qty")
+    cols["lines_ratio"] = history.recent_ratio("lines")
     cols.update(history.loyalty_streaks(lags))
-    rows = snap.filter(F.col("qty_lag1").isNotNull())
-    return rows.select(
-        F.col("retailer_id").alias(f"{prefix}retailer_id"),
-        "season",
-        *[c.alias(f"{prefix}{n}") for n, c in cols.items()],
-    )
+    rows = snap.filter(F.col("qty_lag1").isNotNull() & F.col("retailer_id").isNotNull())
+    block = rows.select("retailer_id", "season", *[c.alias(n) for n, c in cols.items()])
+    block = attach_previous(block, season_profile(focus, ("region", "area", "timing"), "retailer_id"), "retailer_id")
+    other = non_focus_history(rows, cube_totals(other_part(cube), "retailer_id"), first, lags, "retailer_id")
+    return prefixed(block.join(other, ["retailer_id", "season"], "left"), prefix)
 
 
 def attach_blocks(
@@ -101,10 +111,10 @@ def attach_blocks(
 ) -> DataFrame:
     """Left-join the retailer, product, market and contact-flag blocks to customer rows.
 
-    The product and market blocks hold a fixed number of rows (products and
-    seasons do not grow with the data) and are broadcast.  The retailer block
-    grows with the data and a few retailers are the top retailer of very many
-    customers, so it goes through the size-checked, salted lookup join.  Flags
+    The market block has one row per season and is broadcast.  The retailer and
+    product blocks may grow with the data, and a few retailers and products are the
+    top ones of very many customers, so they go through the size-checked, salted
+    lookup join, which counts them: pass stored tables.  Flags
     are one row per (customer, season) on both sides and join by key.
     """
     out = customers
@@ -119,9 +129,13 @@ def attach_blocks(
         ).drop("RET_retailer_id", "RET_season")
     if products is not None:
         shifted = products.withColumn("PROD_season", (F.col("season") + 1).cast("int")).drop("season")
-        out = out.join(F.broadcast(shifted), (out["top_product"] == shifted["PROD_product"]) & (out["season"] == shifted["PROD_season"]), "left").drop(
-            "PROD_product", "PROD_season"
-        )
+        out = lookup_join(
+            out,
+            shifted,
+            (out["top_product"] == shifted["PROD_product"]) & (out["season"] == shifted["PROD_season"]),
+            broadcast_rows=100_000,
+            salt_by=["customer_id", "season"],
+        ).drop("PROD_product", "PROD_season")
     if market is not None:
         shifted = market.withColumn("MKT_season", (F.col("season") + 1).cast("int")).drop("season")
         out = out.join(F.broadcast(shifted), out["season"] == shifted["MKT_season"], "left").drop("MKT_season")

@@ -31,7 +31,14 @@ from seasonlens.session import materialize
 from seasonlens.sources import tables
 
 FLAG_PREFIX = "contact_"
-TEXT_FEATURES = {"home_region": "region", "home_area": "sales_area", "top_product": "product", "top_retailer": "retailer_id"}
+TEXT_FEATURES = {
+    "home_region": "region",
+    "home_area": "sales_area",
+    "top_product": "product",
+    "top_retailer": "retailer_id",
+    "RET_home_region": "region",
+    "RET_home_area": "sales_area",
+}
 
 
 @dataclass
@@ -112,11 +119,12 @@ def build_features(
     cube = cube if cube is not None else feature_cube(lines, season, settings)
     block, h, quartiles = customer_feature_rows(lines, season, scoring, settings, spec.quartiles, cube, fit_before)
     last = h.last + (1 if scoring else 0)
-    retailers = fops.retailer_block(fops.retailer_panel(h.focus, h.first, last), settings.lags)
+    retailers = materialize(fops.retailer_block(h.cube, h.first, last, settings.lags))
     products = fops.prefixed(
         product_ops.product_lifecycle(cube_totals(h.focus, "product"), h.first, h.last, settings).drop("quantity", "top_quantity"),
         "PROD_",
     )
+    products = materialize(products)
     market = fops.prefixed(market_summary(status_summary(lifecycle_status(h.panel), h.first + 1, h.last)), "MKT_")
     flags = None
     vocabulary = spec.flags
@@ -142,8 +150,7 @@ def retailer_features(spark: SparkSession, root: str, settings: Settings = DEFAU
     """Retailer feature block per retailer and target season, prefixed for joining to customers."""
     lines = tables.order_lines(spark, root)
     first, last = season_bounds(focus_lines(lines, settings))
-    focus = focus_part(purchase_cube(lines, settings))
-    return fops.retailer_block(fops.retailer_panel(focus, first, last), settings.lags)
+    return fops.retailer_block(purchase_cube(lines, settings), first, last, settings.lags)
 
 
 def retailer_activity_history(spark: SparkSession, root: str, settings: Settings = DEFAULT) -> DataFrame:
