@@ -20,8 +20,8 @@ def replace_partitions(df: DataFrame, path: str, partition_by: str = "season") -
     """Overwrite only the partitions present in ``df``; all other partitions stay as they are.
 
     Each partition is written to a staging folder and moved into place when the
-    job commits, so a failed job leaves the previous partitions readable and a
-    rerun gives the same table.
+    job commits.  A stop during that move can leave a partition missing until a
+    rerun, which gives the same table; ``season_store`` has no such gap.
     """
     df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(partition_by).parquet(path)
 
