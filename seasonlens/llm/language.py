@@ -11,7 +11,6 @@ from __future__ import annotations
 
 from collections import Counter
 from dataclasses import dataclass
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from seasonlens.llm.batches import code_points, slices
-from seasonlens.llm.workers import ship_package
+from seasonlens.llm.workers import only_model, ship_package
 
 UNDETERMINED = "und"
 
@@ -91,7 +90,6 @@ class _Parser:
     bits: np.ndarray  # cost of naming a phrase
 
 
-@lru_cache(maxsize=2)
 def _parser(samples: LanguageSamples) -> _Parser:
     letters = Counter(c for _, text in samples.texts for c in text.lower() if c.isalpha())
     symbols = np.full(0x110000, SEPARATOR, np.uint8)
@@ -161,7 +159,7 @@ def identified_language(text: Column, samples: LanguageSamples) -> Column:
         langs, scores, costs = [], [], []
         if not samples.texts:
             return _result([UNDETERMINED] * len(column), [0.0] * len(column), [None] * len(column))
-        parser = _parser(samples)
+        parser = only_model(_parser, samples)
         names = np.array([lang for lang, _ in samples.texts], object)
         for _, _, data, offsets in slices(column):
             bits, letters = phrase_bits(parser, data, offsets)

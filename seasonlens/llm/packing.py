@@ -14,7 +14,6 @@ from array import array
 from bisect import bisect_right
 from collections import Counter
 from collections.abc import Iterator
-from functools import lru_cache
 from unicodedata import is_normalized
 
 import numpy as np
@@ -24,7 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from seasonlens.llm.workers import ship_package
+from seasonlens.llm.workers import only_model, ship_package
 from seasonlens.session import materialize
 
 # Words and parts of words whose ids a worker remembers before it starts afresh.
@@ -66,7 +65,6 @@ class WordTokenizer:
         return [array("I", e.ids).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
 
-@lru_cache(maxsize=1)
 def _tokenizer(definition: str) -> WordTokenizer:
     # A task has one core; threads of the tokenizer's own would take those of other tasks.
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -85,7 +83,7 @@ def token_pieces(docs: DataFrame, definition: str, capacity: int = 2048, end_id:
     end = np.array([end_id], "<u4").tobytes()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = _tokenizer(definition)
+        tokenizer = only_model(_tokenizer, definition)
         for batch in batches:
             for first in range(0, batch.num_rows, 256):
                 rows, starts, ids = [], [], []

@@ -14,7 +14,6 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -22,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from seasonlens.llm.workers import ship_package
+from seasonlens.llm.workers import only_model, ship_package
 from seasonlens.session import materialize
 
 EDGE_SIGNS = ".,;:!?()[]{}\"'"
@@ -149,7 +148,6 @@ def fit_positive_unlabelled(found: pd.DataFrame, features: int, toxic_texts: int
     return weights, float(bias)
 
 
-@lru_cache(maxsize=2)
 def _word_scores(model: ToxicityModel) -> tuple[dict[str, float], dict[str, float]]:
     return dict(model.weights), {}
 
@@ -159,7 +157,7 @@ def toxicity_score(text: Column, model: ToxicityModel) -> Column:
 
     @F.arrow_udf("double")
     def score(column: pa.Array) -> pa.Array:
-        weights, known = _word_scores(model)
+        weights, known = only_model(_word_scores, model)
         margins = np.empty(len(column))
         for i, value in enumerate(column):
             words = different_words(value.as_py())
