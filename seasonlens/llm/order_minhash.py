@@ -9,8 +9,13 @@ order, divided by the number of different shingles of both.
 Exact copies are merged first.  Texts that meet are then compared with one
 centre for each group, the text met most often, unless links lead from one to
 the other already.  The next pass takes a new centre, until a pass links
-nothing.  So the comparisons grow with the number of texts, not with the square
-of a group.
+nothing.  So the comparisons of a group of near copies grow with its texts, not
+with their square.
+
+Texts that share much but are no near copies of a centre, such as pages of one
+template, may still hold near copies of each other.  They are split by their
+rarest shingles: a pair can only reach the threshold if enough shingles follow
+the rarest one that both have.  Every pair that can is compared.
 """
 
 from __future__ import annotations
@@ -20,7 +25,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from seasonlens.llm.batches import slices
@@ -118,6 +123,17 @@ def _sequencer(shingle_words: int):
     return sequence
 
 
+def _shingler(shingle_words: int):
+    def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first, last, data, offsets in slices(batch.column(1)):
+                shingles, bounds = word_shingles(*hashed_words(data, offsets), shingle_words)
+                lists = pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(shingles.view(np.int64)))
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(first, last - first), lists], ["id", "shingles"])
+
+    return shingle
+
+
 def _aligner(threshold: float):
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -156,6 +172,11 @@ def _text_classes(copies: DataFrame, texts: DataFrame, threshold: float, shingle
     groups = materialize(met.join(rank, "id").select("key", "id", "length", "meetings", F.col("id").alias("class")))
     sequences = materialize(texts.join(rank.select("id"), "id", "left_semi").dropDuplicates(["id"]).mapInArrow(_sequencer(shingle_words), "id long, shingles binary"))
     left, right = (sequences.select(F.col("id").alias(c), F.col("shingles").alias(f"{c}_shingles")) for c in "ab")
+
+    def alike_pairs(pairs: DataFrame) -> DataFrame:
+        compared = pairs.join(left, "a").join(right, "b").select("a", "b", "a_shingles", "b_shingles")
+        return materialize(compared.mapInArrow(_aligner(threshold), "a long, b long"))
+
     links, classes = None, None
     while True:
         top = F.max(F.struct("meetings", (-F.col("id")).alias("back"), "length", "class")).alias("top")
@@ -163,15 +184,57 @@ def _text_classes(copies: DataFrame, texts: DataFrame, threshold: float, shingle
         waiting = materialize(groups.join(centres, "key").withColumn("centre", -F.col("top.back")).where("id != centre"))
         alike = F.least("length", "top.length") >= threshold * F.greatest("length", "top.length")
         pairs = waiting.where(alike & (F.col("class") != F.col("top.class"))).select(F.least("centre", "id").alias("a"), F.greatest("centre", "id").alias("b")).distinct()
-        compared = pairs.join(left, "a").join(right, "b").select("a", "b", "a_shingles", "b_shingles")
-        found = materialize(compared.mapInArrow(_aligner(threshold), "a long, b long"))
-        if found.isEmpty():
-            return classes or connected_components(found)
+        found = alike_pairs(pairs)
         links = found if links is None else links.union(found)
-        del centres, pairs, compared
+        del centres, pairs
         release_shuffles(texts.sparkSession)
+        if found.isEmpty():
+            break
         classes = connected_components(links)
         groups = waiting.select("key", "id", "length", "meetings").join(classes, "id", "left").select("key", "id", "length", "meetings", F.coalesce("component_id", "id").alias("class"))
+    mixed = waiting.groupBy("key").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low != high")
+    unsettled = materialize(waiting.join(mixed, "key", "left_semi").select("id", "length", "class").distinct())
+    if unsettled.isEmpty():
+        return classes or connected_components(links)
+    possible = materialize(_possible_pairs(unsettled, texts, threshold, shingle_words))
+    # A comparison carries both texts' shingles, so at most about one for each text is on the disks at a time.
+    shares = -(-possible.count() // sequences.count())
+    for share in range(shares):
+        links = links.union(alike_pairs(possible.where(F.pmod(F.xxhash64("a", "b"), F.lit(shares)) == share)))
+        release_shuffles(texts.sparkSession)
+    return connected_components(links)
+
+
+def _possible_pairs(unsettled: DataFrame, texts: DataFrame, threshold: float, shingle_words: int) -> DataFrame:
+    """(a, b) of all texts in different classes that can reach the threshold by the rarest shingle they share.
+
+    Shingles are ordered from rare to common, those of a single class first.
+    ``rest`` counts a text's shingles from one on; a pair shares at most the
+    smaller ``rest`` at its rarest shared shingle.
+    """
+    listed = texts.join(unsettled.select("id"), "id", "left_semi").dropDuplicates(["id"]).mapInArrow(_shingler(shingle_words), "id long, shingles array<long>")
+    each = materialize(listed.join(unsettled, "id")).select("id", "length", "class", F.explode("shingles").alias("shingle"))
+    shared = each.groupBy("shingle").agg(F.count("*").alias("texts"), F.min("class").alias("low"), F.max("class").alias("high")).where("low != high")
+    shared = materialize(shared.select("shingle", "texts"))
+    release_shuffles(texts.sparkSession)
+    rest = F.row_number().over(Window.partitionBy("id").orderBy(F.desc("texts"), "shingle"))
+    ranked = each.select("id", "shingle").join(shared, "shingle").withColumn("rest", rest).join(unsettled, "id")
+    longer = materialize(ranked.where(F.col("rest") >= threshold * F.col("length") - 1e-9).select("shingle", "class", "id", "length", "rest"))
+    release_shuffles(texts.sparkSession)
+    # The shorter text of a pair must share more of its shingles, so what a whole family has in common brings no pairs.
+    part = threshold / (1 + threshold)
+    shorter = longer.where(F.col("rest") >= 2 * part * F.col("length") - 1e-9).select("shingle", *(F.col(c).alias(f"short_{c}") for c in ("class", "id", "length", "rest")))
+
+    def reach(short_rest: str, short_length: str, rest: str, length: str):
+        return F.least(short_rest, rest) >= part * (F.col(short_length) + F.greatest(short_length, length)) - 1e-9
+
+    # Classes are paired before their texts, by the best that any of their texts can reach, so that texts of one class never meet.
+    short_classes = shorter.groupBy("shingle", "short_class").agg(F.max("short_rest").alias("short_most"), F.min("short_length").alias("short_least"))
+    classes = longer.groupBy("shingle", "class").agg(F.max("rest").alias("most"), F.min("length").alias("least"), F.max("length").alias("longest"))
+    paired = short_classes.join(classes, "shingle").where((F.col("short_class") != F.col("class")) & (F.col("short_least") <= F.col("longest")) & reach("short_most", "short_least", "most", "least"))
+    met = paired.join(shorter, ["shingle", "short_class"]).where((F.col("short_length") <= F.col("longest")) & reach("short_rest", "short_length", "most", "least"))
+    met = met.join(longer, ["shingle", "class"]).where((F.col("short_length") <= F.col("length")) & reach("short_rest", "short_length", "rest", "length"))
+    return met.select(F.least("short_id", "id").alias("a"), F.greatest("short_id", "id").alias("b")).distinct()
 
 
 def keep_one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:

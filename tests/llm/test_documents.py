@@ -47,6 +47,16 @@ def test_copies_unlike_each_other_are_linked_by_what_they_share(spark):
     assert [r[0] for r in found] == [0]
 
 
+def test_near_copies_within_a_template_are_linked(spark):
+    template = _words(7, 340)
+    texts = []
+    for pair in range(40):
+        shared = _words(1000 + pair, 30)
+        texts += [(i, " ".join(template + shared + _words(2000 + i, 30))) for i in (2 * pair, 2 * pair + 1)]
+    found = {r["id"]: r["component_id"] for r in order_minhash.near_duplicates(_docs(spark, texts)).collect()}
+    assert found == {i: i - i % 2 for i in range(80)}
+
+
 def test_alignment_counts_shingles_in_order():
     a = np.arange(100, dtype=np.uint32)
     assert order_minhash.aligned_similarity(a, a, 0.8) == 1
