@@ -1,7 +1,8 @@
 """Near-duplicate vectors by learned binary codes, multi-index tables and exact cosines.
 
 Iterative quantisation turns the vectors so that the signs of their components
-split them evenly.  The signs are cut into short keys, one for each table.  A vector
+split them evenly.  The signs are cut into short keys, one for each table; where a
+vector has too few components for all tables, further rotations fill them.  A vector
 is also filled in under the keys that differ in its least certain signs, those
 with the smallest components, so that near vectors share a key in some table.
 Vectors that share a key are compared exactly, in blocks of bounded size.
@@ -25,14 +26,14 @@ from seasonlens.session import materialize
 BLOCK_ROWS = 2048
 
 
-def learned_rotation(rows: np.ndarray, rounds: int = 30) -> np.ndarray:
+def learned_rotation(rows: np.ndarray, rounds: int = 30, seed: int = 3) -> np.ndarray:
     """Rotation after which the signs of unit vectors lose least.
 
     It turns about the origin, so angles between vectors, and with them the
     chance to share a key, stay as they are.
     """
     _, axes = np.linalg.eigh(rows.T @ rows)
-    turn = np.linalg.qr(np.random.default_rng(3).normal(size=axes.shape))[0]
+    turn = np.linalg.qr(np.random.default_rng(seed).normal(size=axes.shape))[0]
     projected = rows @ axes
     for _ in range(rounds):
         left, _, right = np.linalg.svd(np.sign(projected @ turn).T @ projected)
@@ -40,11 +41,20 @@ def learned_rotation(rows: np.ndarray, rounds: int = 30) -> np.ndarray:
     return axes @ turn
 
 
+def table_axes(rows: np.ndarray, bits: int, tables: int, rounds: int = 30) -> np.ndarray:
+    """Axes for the signs of all tables: the first rotation's as far as they go, then a rotation for each further table."""
+    size = rows.shape[1]
+    bits = min(bits, size)
+    filled = min(tables, size // bits)
+    further = [learned_rotation(rows, rounds, 3 + n)[:, :bits] for n in range(1, tables - filled + 1)]
+    return np.hstack([learned_rotation(rows, rounds)[:, : filled * bits], *further])
+
+
 def table_keys(turned: np.ndarray, bits: int, tables: int, unsure: int) -> np.ndarray:
     """Keys of each row: its signs in each table, and those with any of the ``unsure`` smallest components turned over."""
-    bits = min(bits, turned.shape[1])
+    bits = min(bits, turned.shape[1] // tables)
     keys = []
-    for table in range(min(tables, turned.shape[1] // bits)):
+    for table in range(tables):
         part = turned[:, table * bits : (table + 1) * bits]
         key = (part > 0) @ (1 << np.arange(bits)) + (table << bits)
         weak = 1 << np.argsort(np.abs(part), axis=1, kind="stable")[:, :unsure]
@@ -59,7 +69,8 @@ def _coder(rotations: dict[int, np.ndarray], bits: int, tables: int, unsure: int
             sizes = batch.column(1).to_numpy()
             for size in np.unique(sizes).tolist():
                 part = batch.filter(pa.array(sizes == size))
-                keys = table_keys(unit_rows(part.column(2), size) @ rotations.get(size, np.eye(size)), bits, tables, unsure)
+                axes = rotations[size] if size in rotations else table_axes(np.eye(size), bits, tables, 0)
+                keys = table_keys(unit_rows(part.column(2), size) @ axes, bits, tables, unsure)
                 lists = pa.FixedSizeListArray.from_arrays(pa.array(keys.reshape(-1)), keys.shape[1]).cast(pa.list_(pa.int32()))
                 yield pa.RecordBatch.from_arrays([*part.columns, lists], ["id", "size", "vector", "copies", "keys"])
 
@@ -125,7 +136,7 @@ def near_duplicate_vectors(
     """
     ship_package(vectors.sparkSession)
     good = usable_vectors(vectors, id_col, vector_col)
-    rotations = _rotations(good.select("size", "vector").orderBy(F.xxhash64("id"), "id").limit(learn_from))
+    rotations = _rotations(good.select("size", "vector").orderBy(F.xxhash64("id"), "id").limit(learn_from), bits, tables)
     merged = good.groupBy("size", "vector").agg(F.min("id").alias("id"), F.countDistinct("id").alias("copies")).select("id", "size", "vector", "copies")
     kind = good.schema["vector"].dataType.simpleString()
     coded = materialize(merged.mapInArrow(_coder(rotations, bits, tables, unsure), f"id long, size int, vector {kind}, copies long, keys array<int>"))
@@ -147,7 +158,7 @@ def near_duplicate_vectors(
     return ids.join(every.dropDuplicates(["id"]), "id", "left").select("id", F.coalesce("n_links", F.lit(0)).alias("n_links"), F.coalesce("component_id", "id").alias("component_id"))
 
 
-def _rotations(sample: DataFrame) -> dict[int, np.ndarray]:
+def _rotations(sample: DataFrame, bits: int, tables: int) -> dict[int, np.ndarray]:
     table = sample.toArrow()
     sizes = table.column("size").to_numpy()
-    return {size: learned_rotation(unit_rows(column(table.filter(pa.array(sizes == size)), "vector"), size)) for size in np.unique(sizes).tolist()}
+    return {size: table_axes(unit_rows(column(table.filter(pa.array(sizes == size)), "vector"), size), bits, tables) for size in np.unique(sizes).tolist()}

@@ -65,6 +65,18 @@ def test_vector_links_match_brute_force(spark, cloud):
     assert vector_duplicates.near_duplicate_vectors(_vectors(spark, [])).count() == 0
 
 
+def test_vectors_with_few_components_meet_as_often():
+    rng = np.random.default_rng(1)
+    for size in (12, 24):
+        rows, away = rng.normal(size=(2, 2000, size))
+        rows /= np.linalg.norm(rows, axis=1, keepdims=True)
+        away -= (away * rows).sum(axis=1, keepdims=True) * rows
+        near = 0.9 * rows + math.sqrt(0.19) * away / np.linalg.norm(away, axis=1, keepdims=True)
+        axes = vector_duplicates.table_axes(rows, 12, 5)
+        a, b = (vector_duplicates.table_keys(r @ axes, 12, 5, 2) for r in (rows, near))
+        assert (a[:, :, None] == b[:, None, :]).any(axis=(1, 2)).mean() > 0.98
+
+
 def test_longest_fitting_rule_decides(spark):
     rules = spark.createDataFrame([("net", "/", "block"), ("a.net", "/en/", "allow"), ("b.a.net", "/", "block"), ("org", "/x", "allow"), ("", "/", "block"), (None, "/", "block")], "host string, path string, verdict string")
     urls = {
