@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seasonlens.llm import byte_bpe, language, neighbours, order_minhash, packing, toxicity, url_rules, vector_duplicates, warc
+from seasonlens.llm import byte_bpe, language, license_scan, neighbours, order_minhash, packing, toxicity, url_rules, vector_duplicates, warc
 from seasonlens.llm.workers import ship_package
 
 # Hosts and path prefixes whose pages are kept out or let in.
@@ -106,3 +106,8 @@ def archived_page_records(spark: SparkSession, root: str) -> DataFrame:
 def judged_pages(spark: SparkSession, root: str) -> DataFrame:
     """Host, path, rule and verdict of every page's url, by the domain rules."""
     return url_rules.judged_urls(_table(spark, root, "pages"), spark.sql(DOMAIN_RULES))
+
+
+def document_licenses(spark: SparkSession, root: str) -> DataFrame:
+    """Words, license phrases and license labels of every document."""
+    return license_scan.license_summary(_table(spark, root, "documents"))
