@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seasonlens.llm import byte_bpe, language, license_scan, neighbours, order_minhash, packing, toxicity, url_rules, vector_duplicates, warc
+from seasonlens.llm import byte_bpe, collocations, language, license_scan, neighbours, order_minhash, packing, toxicity, url_rules, vector_duplicates, warc
 from seasonlens.llm.workers import ship_package
 
 # Hosts and path prefixes whose pages are kept out or let in.
@@ -111,3 +111,8 @@ def judged_pages(spark: SparkSession, root: str) -> DataFrame:
 def document_licenses(spark: SparkSession, root: str) -> DataFrame:
     """Words, license phrases and license labels of every document."""
     return license_scan.license_summary(_table(spark, root, "documents"))
+
+
+def document_collocations(spark: SparkSession, root: str) -> DataFrame:
+    """The first 2000 collocations of every language, of 2 to 5 words that occur a hundred times or more."""
+    return collocations.top_collocations(collocations.collocations(_table(spark, root, "documents")))
