@@ -3,9 +3,10 @@
 Every shard of text becomes an automaton of its phrases and their counts, built from
 the sorted phrases and cut by ranges of their first two words' marks, so that one very
 common word doesn't fill a range.  The automata of a range are united and their counts
-added up.  Phrases grow from frequent ones alone: first words are counted, then pairs of
-frequent words, then longer phrases all of whose pairs are frequent.  A filter of a fixed
-size tells what is frequent; where it errs, something rare is counted and dropped later.
+added up.  Phrases grow from frequent ones alone: first words are counted, then the marks of
+pairs of frequent words, then phrases all of whose pairs are frequent.  A filter of a
+fixed size tells what is frequent; where it errs, something rare is counted and dropped
+later.
 
 To judge a phrase, the parts on both sides of each cut are looked up in the automata of
 their ranges.
@@ -13,7 +14,8 @@ their ranges.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -66,46 +68,78 @@ def _ranges(marks: np.ndarray, ranges: int) -> np.ndarray:
     return ((marks & np.uint64(0xFFFFFFFF)) % np.uint64(ranges)).astype(np.int32)
 
 
-def _shard(languages: pa.Array, data: np.ndarray, offsets: np.ndarray, sizes: tuple[int, int], frequent: np.ndarray | None, ranges: int) -> Iterator[tuple[int, CountAutomaton]]:
-    """The automata of phrases of ``sizes`` words, one for every range that has any."""
-    words, text, goes_on = _words(data, offsets)
-    if not len(text):
-        return
-    coded = languages.dictionary_encode()
-    names = pa.concat_arrays([coded.dictionary, words.dictionary])
-    marks = name_marks(names.to_pylist())
-    language = coded.indices.to_numpy()[text]
-    symbols = words.indices.to_numpy() + len(coded.dictionary)
-    prefix = next_marks(marks[language], marks[symbols])
-    lengths = np.ones(len(text), np.int64)
-    if sizes[1] > 1:
-        pairs = next_marks(prefix[:-1], marks[symbols[1:]])
-        known = _are_frequent(frequent, prefix) if sizes[1] == 2 else None
-        joined = goes_on[1:] & (known[:-1] & known[1:] if sizes[1] == 2 else _are_frequent(frequent, pairs))
-        ends = np.append(np.flatnonzero(~joined), len(text) - 1)
-        here = np.arange(len(text))
-        lengths = np.minimum(ends[np.searchsorted(ends, here)] - here + 1, sizes[1])
-        prefix = np.append(pairs, np.uint64(0))
-    starts = np.flatnonzero(lengths >= sizes[0])
-    place = _ranges(prefix[starts], ranges)
+@dataclass
+class _Shard:
+    """Texts as symbols, which stand for names; ``marks`` are those of each word with its language."""
+
+    names: pa.Array
+    name_marks: np.ndarray
+    language: np.ndarray
+    symbols: np.ndarray
+    marks: np.ndarray
+    goes_on: np.ndarray
+
+    @classmethod
+    def of(cls, languages: pa.Array, data: np.ndarray, offsets: np.ndarray) -> _Shard:
+        words, text, goes_on = _words(data, offsets)
+        coded = languages.dictionary_encode()
+        names = pa.concat_arrays([coded.dictionary, words.dictionary])
+        marks = name_marks(names.to_pylist())
+        language = coded.indices.to_numpy()[text]
+        symbols = words.indices.to_numpy() + len(coded.dictionary)
+        return cls(names, marks, language, symbols, next_marks(marks[language], marks[symbols]), goes_on)
+
+    def pairs(self) -> np.ndarray:
+        """Marks of each word but the last with the one after it."""
+        return next_marks(self.marks[:-1], self.name_marks[self.symbols[1:]])
+
+
+def _by_range(place: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Each range and where it stands in ``place``."""
     order = np.argsort(place, kind="stable")
-    starts, place = starts[order], place[order]
-    edges = [0, *(np.flatnonzero(np.diff(place)) + 1).tolist(), len(starts)]
-    for a, b in zip(edges[:-1], edges[1:], strict=True):
-        if a < b:
-            part = starts[a:b]
-            yield int(place[a]), CountAutomaton.of_occurrences(names, symbols, language[part], part, lengths[part])
+    edges = np.flatnonzero(np.diff(place[order])) + 1
+    for part in np.split(order, edges) if len(order) else ():
+        yield int(place[part[0]]), part
+
+
+def _counted_words(shard: _Shard, frequent: None, ranges: int) -> Iterator[tuple]:
+    for place, part in _by_range(_ranges(shard.marks, ranges)):
+        yield place, *CountAutomaton.of_occurrences(shard.names, shard.symbols, shard.language[part], part, np.ones(len(part), np.int64)).row()
+
 
+def _counted_pairs(shard: _Shard, frequent: np.ndarray, ranges: int) -> Iterator[tuple]:
+    """How often the marks of pairs of frequent words occur: a few bytes for each, without the words."""
+    known = _are_frequent(frequent, shard.marks)
+    marks, counts = np.unique(shard.pairs()[shard.goes_on[1:] & known[1:] & known[:-1]], return_counts=True)
+    for place, part in _by_range(_ranges(marks, ranges)):
+        yield place, (marks[part] >> np.uint64(32)).astype(np.uint32).view(np.int32), counts[part].astype(np.int32)
 
-def _counter(sizes: tuple[int, int], frequent: np.ndarray | None, ranges: int):
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+def _counted_phrases(longest: int):
+    def count(shard: _Shard, frequent: np.ndarray, ranges: int) -> Iterator[tuple]:
+        """Automata of phrases all of whose pairs are frequent."""
+        pairs = shard.pairs()
+        ends = np.append(np.flatnonzero(~(shard.goes_on[1:] & _are_frequent(frequent, pairs))), len(pairs))
+        here = np.arange(len(pairs) + 1)
+        lengths = np.minimum(ends[np.searchsorted(ends, here)] - here + 1, longest)
+        starts = np.flatnonzero(lengths > 1)
+        for place, part in _by_range(_ranges(pairs[starts], ranges)):
+            begin = starts[part]
+            yield place, *CountAutomaton.of_occurrences(shard.names, shard.symbols, shard.language[begin], begin, lengths[begin]).row()
+
+    return count
+
+
+def _counter(count: Callable[[_Shard, np.ndarray | None, int], Iterator[tuple]], names: list[str], frequent: np.ndarray | None, ranges: int):
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, last, data, offsets in slices(batch.column(1), SHARD_BYTES):
-                found = list(_shard(batch.column(0).slice(first, last - first), data, offsets, sizes, frequent, ranges))
-                if found:
-                    yield _rows([(place, *automaton.row()) for place, automaton in found], ["range", *_AUTOMATA])
+                shard = _Shard.of(batch.column(0).slice(first, last - first), data, offsets)
+                rows = list(count(shard, frequent, ranges)) if len(shard.symbols) else []
+                if rows:
+                    yield _rows(rows, ["range", *names])
 
-    return count
+    return counted
 
 
 def _rows(rows: list[tuple], names: list[str]) -> pa.RecordBatch:
@@ -119,14 +153,14 @@ def _read(batch: pa.RecordBatch | pa.Table) -> Iterator[CountAutomaton]:
         yield CountAutomaton.read(names, *(n.to_numpy() for n in numbers))
 
 
-def _uniter(least: int, sizes: tuple[int, int]):
+def _uniter(least: int, words: int):
     """Unite the automata of each range, a few at a time, and keep what is frequent."""
 
     def finished(place: int, automata: list[CountAutomaton]) -> pa.RecordBatch:
         whole = CountAutomaton.union(automata)
         languages, totals = whole.names.take(pa.array(whole.depths[0].labels)), whole.depths[0].counts
-        kept = whole.frequent(least, sizes[0])
-        slots = (kept.marks(sizes[0]) >> np.uint64(64 - FILTER_BITS)).astype(np.int64)
+        kept = whole.frequent(least, words)
+        slots = (kept.marks(words) >> np.uint64(64 - FILTER_BITS)).astype(np.int64)
         return _rows([(place, *kept.row(), slots, languages, totals)], ["range", *_AUTOMATA, "slots", "languages", "totals"])
 
     def unite(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -146,6 +180,36 @@ def _uniter(least: int, sizes: tuple[int, int]):
     return unite
 
 
+def _pair_uniter(least: int):
+    """The filter's slots of all pairs in a range that are frequent."""
+
+    def summed(waiting: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+        marks, at = np.unique(np.concatenate([m for m, _ in waiting]), return_inverse=True)
+        counts = np.zeros(len(marks), np.int64)
+        np.add.at(counts, at, np.concatenate([c for _, c in waiting]))
+        return marks, counts
+
+    def finished(waiting: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+        marks, counts = summed(waiting)
+        return _rows([((marks[counts >= least].view(np.uint32) >> np.uint32(32 - FILTER_BITS)).astype(np.int64),)], ["slots"])
+
+    def unite(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current, waiting = None, []
+        for batch in batches:
+            for row, place in enumerate(batch.column(0).to_pylist()):
+                if place != current and waiting:
+                    yield finished(waiting)
+                    waiting = []
+                current = place
+                waiting.append((batch.column(1)[row].values.to_numpy(), batch.column(2)[row].values.to_numpy()))
+                if len(waiting) == 64:
+                    waiting = [summed(waiting)]
+        if waiting:
+            yield finished(waiting)
+
+    return unite
+
+
 def _frequent_marks(automata: DataFrame) -> np.ndarray:
     """The filter of all frequent phrases in ``automata``: one bit for each value that the first bits of a mark can have."""
     slot = automata.select(F.explode("slots").alias("slot"))
@@ -159,21 +223,28 @@ def phrase_automata(docs: DataFrame, least: int = 100, longest: int = 5, lang_co
     """Automata of all phrases of up to ``longest`` words that occur ``least`` times or more in a language.
 
     (words, range, names, sizes, parents, labels, counts, slots, languages, totals): ``words``
-    is 1 for the automata of words, 2 for those of pairs and 3 for those of longer phrases.
-    ``totals`` are the occurrences of all phrases in the range, rare ones included.
+    is 1 for the automata of single words and 2 for those of longer phrases.  ``totals`` are
+    the occurrences of all phrases in the range, rare ones included.
     """
     ship_package(docs.sparkSession)
-    ranges = ranges or 2 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranges = ranges or _default_ranges(docs)
     texts = docs.select(F.coalesce(F.col(lang_col), F.lit("und")).alias("lang"), F.col(text_col).alias("text")).where("text is not null")
-    found, frequent = None, None
-    for sizes in ((1, 1), (2, 2), (3, longest)):
-        if sizes[0] <= longest:
-            shards = texts.mapInArrow(_counter(sizes, frequent, ranges), f"range int, {SCHEMA}")
-            united = shards.repartition("range").sortWithinPartitions("range").mapInArrow(_uniter(least, sizes), f"range int, {SCHEMA}, slots array<long>, languages array<string>, totals array<long>")
-            united = materialize(united.select(F.lit(sizes[0]).alias("words"), "*"))
-            frequent = _frequent_marks(united)
-            found = united if found is None else found.union(united)
-    return found
+
+    def by_range(count: Callable, names: list[str], schema: str, frequent: np.ndarray | None) -> DataFrame:
+        return texts.mapInArrow(_counter(count, names, frequent, ranges), f"range int, {schema}").repartition("range").sortWithinPartitions("range")
+
+    def united(shards: DataFrame, words: int) -> DataFrame:
+        whole = shards.mapInArrow(_uniter(least, words), f"range int, {SCHEMA}, slots array<long>, languages array<string>, totals array<long>")
+        return materialize(whole.select(F.lit(words).alias("words"), "*"))
+
+    words = united(by_range(_counted_words, _AUTOMATA, SCHEMA, None), 1)
+    pairs = by_range(_counted_pairs, ["marks", "found"], "marks array<int>, found array<int>", _frequent_marks(words))
+    frequent = _frequent_marks(pairs.mapInArrow(_pair_uniter(least), "slots array<long>"))
+    return words.union(united(by_range(_counted_phrases(longest), _AUTOMATA, SCHEMA, frequent), 2))
+
+
+def _default_ranges(docs: DataFrame) -> int:
+    return 2 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
 def _cutter(ranges: int):
@@ -197,7 +268,7 @@ def _cutter(ranges: int):
                 places = _ranges(np.where([len(p) > 2 for p in parts], pairs, marks), ranges)
                 kinds = [pa.string(), pa.string(), pa.int64(), pa.int32(), pa.bool_(), pa.list_(pa.string())]
                 arrays = [pa.array(c, k) for c, k in zip(zip(*rows, strict=True), kinds, strict=True)]
-                yield pa.RecordBatch.from_arrays([*arrays, pa.array([min(len(p) - 1, 3) for p in parts], pa.int32()), pa.array(places)], columns)
+                yield pa.RecordBatch.from_arrays([*arrays, pa.array([min(len(p) - 1, 2) for p in parts], pa.int32()), pa.array(places)], columns)
 
     return cut
 
@@ -219,7 +290,7 @@ def collocations(docs: DataFrame, least: int = 100, longest: int = 5, lang_col:
     Only A to Z are lowered.  Null texts have no words, and texts without a language are
     of language ``und``.  Repeated rows count as often as they occur.
     """
-    ranges = 2 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranges = _default_ranges(docs)
     automata = phrase_automata(docs, least, longest, lang_col, text_col, ranges)
     totals = automata.where("words = 1").select(F.explode(F.arrays_zip("languages", "totals")).alias("x")).groupBy(F.col("x.languages").alias("lang")).agg(F.sum("x.totals").alias("n"))
     parts = automata.where("words > 1").select(*_AUTOMATA).mapInArrow(_cutter(ranges), "lang string, phrase string, a long, cut int, first boolean, part array<string>, words int, range int")

@@ -6,11 +6,15 @@ import random
 import re
 from collections import Counter
 
+import duckdb
 import numpy as np
 import pyarrow as pa
+import pytest
 
 from seasonlens.llm.collocations import collocations, top_collocations
 from seasonlens.llm.count_automata import CountAutomaton, composed
+from seasonlens.llm.queries import document_collocations
+from seasonlens.llm.reference_sql import DOCUMENT_COLLOCATIONS
 
 
 def by_hand(rows, least, longest=5):
@@ -46,7 +50,9 @@ def test_collocations_match_a_plain_count(spark):
     words = ["a", "B", "c", "ä", "Ä", "New York", "ice cream cone", "x\ty", "of the", "d.", "e,f", "g\nh", " "]
     rows = [(rng.choice(["en", "de", None, "und"]), " ".join(rng.choices(words, k=rng.randint(0, 60)))) for _ in range(300)]
     rows += [("en", None), (None, ""), ("fr", " . "), ("en", "New York " * 20_000), rows[0], rows[0]]
-    found = {(r["lang"], r["phrase"]): (r["a"], r["l"], r["r"], r["n"], r["score"]) for r in collocations(_docs(spark, rows), least=15).collect()}
+    rows_found = collocations(_docs(spark, rows), least=15).collect()
+    found = {(r["lang"], r["phrase"]): (r["a"], r["l"], r["r"], r["n"], r["score"]) for r in rows_found}
+    assert len(found) == len(rows_found)
     assert found == by_hand(rows, 15)
     assert len(found) > 100
 
@@ -80,3 +86,11 @@ def test_automata_count_united_phrases():
     assert {tuple(p): n for p, n in kept.phrases(3)} == {p: n for p, n in plain.items() if len(p) > 3 and n >= 20}
     assert composed(whole.arcs(), ["en", "a", "b"]) == plain["en", "a", "b"]
     assert composed(whole.arcs(), ["en", "a", "z"]) == composed(whole.arcs(), ["en", *"abcabc"]) == 0
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_query_matches_reference_sql(spark, data_root, folder):
+    root = f"{data_root}/{folder}"
+    con = duckdb.connect()
+    con.execute(f"CREATE VIEW documents AS SELECT * FROM '{root}/documents.parquet'")
+    assert sorted(map(tuple, document_collocations(spark, root).collect())) == sorted(con.execute(DOCUMENT_COLLOCATIONS).fetchall())
