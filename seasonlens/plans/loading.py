@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from seasonlens.config import DEFAULT, Settings
 from seasonlens.session import job_path
-from seasonlens.sources import ingest, season_store, tables
+from seasonlens.sources import exports, ingest, season_store, tables
 from seasonlens.sources.schemas import ORDER_LINES
 
 log = logging.getLogger(__name__)
@@ -42,6 +42,27 @@ def ingest_contacts(spark: SparkSession, root: str, settings: Settings = DEFAULT
     return ingest.read_ingested(spark, out, ingest.CONTACT_COLUMNS, split.clean.schema)
 
 
+def load_order_export(spark: SparkSession, path: str) -> DataFrame:
+    """Load the delimited order-line export at ``path`` by season; unusable lines are quarantined with their reason."""
+    return _loaded(spark, path, "order_export", exports.order_line_export(spark, path), ingest.ORDER_LINE_COLUMNS)
+
+
+def load_contact_export(spark: SparkSession, path: str) -> DataFrame:
+    """Load the delimited sales-contact export at ``path`` by season; undated contacts are quarantined."""
+    return _loaded(spark, path, "contact_export", exports.contact_export(spark, path), ingest.CONTACT_COLUMNS)
+
+
+def _loaded(spark: SparkSession, path: str, name: str, split: ingest.Split, columns: list[str]) -> DataFrame:
+    out = _out(spark, path, name)
+    ingest.ingest(split, out, quarantine_path(spark, path, name))
+    return ingest.read_ingested(spark, out, columns, split.clean.schema)
+
+
+def quarantine_path(spark: SparkSession, path: str, name: str) -> str:
+    """Where the rejected rows of the export at ``path`` are; ``name`` is order_export or contact_export."""
+    return _out(spark, path, f"{name}_quarantine")
+
+
 def stored_order_lines(spark: SparkSession, root: str) -> str:
     """The season store of the order lines below ``root``, built unless those very files are stored already."""
     lines = tables.order_lines(spark, root)
