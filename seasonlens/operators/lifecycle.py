@@ -62,6 +62,25 @@ def status_summary(status: DataFrame, first_target: int, last: int) -> DataFrame
     )
 
 
+def cohort_triangle(panel: DataFrame, entity: str = "customer_id") -> DataFrame:
+    """Per first active season and season from then on: customers won, those active and their quantity.
+
+    The panel has a row for every entity and season, so cells in which nobody is active are there too.
+    """
+    cohort = F.min(F.when(F.col("active") == 1, F.col("season"))).over(Window.partitionBy(entity))
+    cells = panel.withColumn("cohort", cohort).filter(F.col("season") >= F.col("cohort")).groupBy("cohort", "season")
+    found = cells.agg(F.count(F.lit(1)).alias("cohort_customers"), F.sum("active").alias("active_customers"), F.sum("quantity").alias("quantity"))
+    return found.withColumn("retention", F.col("active_customers") / F.col("cohort_customers"))
+
+
+def status_changes(before: DataFrame, after: DataFrame, entity: str = "customer_id", tolerance: float = 0.001) -> DataFrame:
+    """Rows of two status tables that only one has, or whose status or quantity differs by more than ``tolerance``."""
+    key = [entity, "season"]
+    sides = [t.select(*key, F.col("status").alias(f"status_{n}"), F.col("quantity").alias(f"quantity_{n}")) for t, n in ((before, "before"), (after, "after"))]
+    same = F.col("status_before").eqNullSafe(F.col("status_after")) & (F.abs(F.col("quantity_before") - F.col("quantity_after")) <= tolerance)
+    return sides[0].join(sides[1], key, "full").filter(~F.coalesce(same, F.lit(False)))
+
+
 def market_summary(summary: DataFrame) -> DataFrame:
     """One row per season: the status summary side by side, growth and churn ratios."""
     measures = ["customers", "qty_sum", "qty_mean", "qty_max", "qty_min"]

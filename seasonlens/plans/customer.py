@@ -15,11 +15,13 @@ from pyspark.sql import functions as F
 
 from seasonlens.config import DEFAULT, Settings
 from seasonlens.operators import choices, history
-from seasonlens.operators.lifecycle import lifecycle_status, market_summary as _market_summary
+from seasonlens.operators.joins import lookup_join
+from seasonlens.operators.lifecycle import cohort_triangle, lifecycle_status, market_summary as _market_summary, status_changes
 from seasonlens.operators.lifecycle import status_summary as _status_summary
 from seasonlens.operators.lines import focus_lines, keyed, season_bounds
 from seasonlens.operators.cube import cube_totals, focus_part, other_part, purchase_cube
 from seasonlens.operators.panel import dense_panel, season_matrix, season_totals
+from seasonlens.session import materialize
 from seasonlens.sources import tables
 
 PANEL_MEASURES = {"qty": "quantity", "lines": "lines", "products": "products", "retailers": "retailers"}
@@ -122,6 +124,37 @@ def status_summary(spark: SparkSession, root: str, settings: Settings = DEFAULT)
     return _status_summary(lifecycle_status(h.panel), h.first + 1, h.last)
 
 
+def cohort_retention(spark: SparkSession, root: str, settings: Settings = DEFAULT) -> DataFrame:
+    """Per entry season, how many of the customers won then buy in each later season, and how much.
+
+    Customers of the first season in the data may be older; they form its cohort.
+    """
+    h = _history(spark, root, settings)
+    return cohort_triangle(h.panel).select("cohort", "season", "cohort_customers", "active_customers", "retention", "quantity")
+
+
+def redelivery_status_changes(spark: SparkSession, root: str, settings: Settings = DEFAULT) -> DataFrame:
+    """Every customer and season whose status or quantity would change if the re-delivered seasons replaced the stored ones.
+
+    Only customers with purchases in the delivered seasons, stored or re-delivered, are
+    compared, unless the data would begin or end with another season: then anyone's
+    status may change.  Nothing is stored.
+    """
+    old, new = tables.order_lines(spark, root), tables.order_redelivery(spark, root)
+    # Seasons are few, whatever the number of lines.
+    delivered = sorted(r["season"] for r in new.filter(F.col("season").isNotNull()).select("season").distinct().collect())
+    was, will = season_totals(focus_lines(old, settings), "customer_id"), season_totals(focus_lines(new, settings), "customer_id")
+    was = materialize(was)
+    replaced = F.col("season").isin(delivered)
+    now = materialize(was.filter(~replaced).unionByName(will))
+    bounds = season_bounds(was), season_bounds(now)
+    if bounds[0] == bounds[1]:
+        touched = materialize(was.filter(replaced).select("customer_id").union(now.filter(replaced).select("customer_id")).distinct())
+        was, now = (lookup_join(t, touched, ["customer_id"], "left_semi") for t in (was, now))
+    statuses = [lifecycle_status(dense_panel(t, "customer_id", first or 0, last or 0)) for t, (first, last) in zip((was, now), bounds, strict=True)]
+    return status_changes(*statuses).select("customer_id", "season", "status_before", "quantity_before", "status_after", "quantity_after")
+
+
 MARKET_COLUMNS = (
     ["season"]
     + [f"{s}_{m}" for s in ("new", "retained", "regained", "churn") for m in ("customers", "qty_sum", "qty_mean", "qty_max", "qty_min")]

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seasonlens.config import DEFAULT, Settings
-from seasonlens.operators import choices, features as fops
+from seasonlens.operators import choices, features as fops, history, selection
 from seasonlens.operators import contacts as contact_ops
 from seasonlens.operators import products as product_ops
 from seasonlens.operators.lifecycle import lifecycle_status, market_summary, status_summary
@@ -155,8 +155,6 @@ def retailer_features(spark: SparkSession, root: str, settings: Settings = DEFAU
 
 def retailer_activity_history(spark: SparkSession, root: str, settings: Settings = DEFAULT) -> DataFrame:
     """Per retailer and target season: activity, quantity and customer-count statistics over the lags."""
-    from seasonlens.operators import history
-
     lines = tables.order_lines(spark, root)
     first, last = season_bounds(focus_lines(lines, settings))
     panel = fops.retailer_panel(focus_part(purchase_cube(lines, settings)), first, last)
@@ -175,6 +173,33 @@ def retailer_activity_history(spark: SparkSession, root: str, settings: Settings
     )
 
 
+def retailer_season_profile(spark: SparkSession, root: str, season: int | None = None, settings: Settings = DEFAULT) -> DataFrame:
+    """Per retailer and target season: products, line counts, territory and timing that the activity history lacks.
+
+    Territories also come as codes, their rank among those of target seasons before
+    ``season`` (default: the settings' season); later ones share the next number.
+    """
+    lags = settings.lags
+    cube = materialize(purchase_cube(tables.order_lines(spark, root).filter(F.col("retailer_id").isNotNull()), settings))
+    focus = focus_part(cube)
+    first, last = season_bounds(focus)
+    snap = history.lag_snapshot(fops.retailer_panel(focus, first, last), "retailer_id", {"lines": "lines", "products": "products"}, lags)
+    rows = snap.filter(F.col("season") > first)
+    cols = {f"active_lag{k}": flag for k, flag in enumerate(history.active_flags("lines", lags), start=1)}
+    cols |= {name: c.cast("long") for name, c in history.lag_differences("lines", lags, "diff_lines").items()}
+    cols |= {f"products_lag{k}": c.cast("long") for k, c in enumerate(history.lag_cols("products", lags), start=1)}
+    cols |= fops.mean_max("products", lags, "products")
+    cols["lines_ratio"] = history.recent_ratio("lines")
+    block = rows.select("retailer_id", "season", *[c.alias(name) for name, c in cols.items()])
+    block = choices.attach_previous(block, choices.season_profile(focus, ("region", "area", "timing"), "retailer_id"), "retailer_id")
+    other = fops.non_focus_history(rows, cube_totals(other_part(cube), "retailer_id"), first, lags, "retailer_id")
+    block = materialize(block.join(other, ["retailer_id", "season"], "left"))
+    territories = ["home_region", "home_area"]
+    values = selection.column_values(block.filter(F.col("season") < (season or settings.default_season)), {c: c for c in territories})
+    coded = selection.with_codes(block, materialize(selection.category_codes(values)), {c: c for c in territories})
+    return coded.select("retailer_id", "season", *cols, "non_focus_qty", *territories, *(f"{c}_code" for c in territories), "mean_day", "max_day")
+
+
 def training_table(spark: SparkSession, root: str, season: int | None = None, settings: Settings = DEFAULT) -> DataFrame:
     """Customer training rows up to ``season`` (default: the latest) with every feature block, missing values 0."""
     lines, contacts = _inputs(spark, root)

@@ -21,7 +21,7 @@ from seasonlens.operators import model as mops
 from seasonlens.operators import selection
 from seasonlens.operators.lines import focus_lines
 from seasonlens.plans.customer import customer_activity_history
-from seasonlens.plans.features import FLAG_PREFIX, TEXT_FEATURES, FeatureSpec, build_features, project
+from seasonlens.plans.features import FLAG_PREFIX, TEXT_FEATURES, FeatureSpec, build_features, customer_features, project
 from seasonlens.session import job_path, materialize
 from seasonlens.sources import tables
 from seasonlens.sources.sinks import read_season, replace_table, write_season
@@ -50,6 +50,12 @@ def feature_correlations(spark: SparkSession, root: str, settings: Settings = DE
     )
 
 
+def feature_correlation_matrix(spark: SparkSession, root: str, settings: Settings = DEFAULT) -> DataFrame:
+    """Pearson correlation of every pair of numeric customer features, season and label included."""
+    rows = materialize(customer_features(spark, root, settings))
+    return selection.correlation_matrix(rows, selection.numeric_columns(rows))
+
+
 def min_max_scaled_history(spark: SparkSession, root: str, season: int | None = None, settings: Settings = DEFAULT) -> DataFrame:
     """History features scaled to 0..1 with bounds from the seasons before ``season`` (default: the settings' season)."""
     season = season or settings.default_season
