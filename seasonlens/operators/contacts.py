@@ -8,13 +8,15 @@ contact key.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seasonlens.config import DEFAULT, Settings
 from seasonlens.functions.dates import parse_dmy, season_of
 from seasonlens.functions.labels import clean_labels
 from seasonlens.functions.text import trim_to_null
+from seasonlens.operators.joins import lookup_join
+from seasonlens.operators.ranking import dense_codes
 
 
 def customer_contacts(contacts: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
@@ -58,13 +60,21 @@ def contact_flags(customer: DataFrame, settings: Settings = DEFAULT) -> DataFram
     return occ.distinct()
 
 
-def flag_columns(flags: DataFrame, columns: list[str], prefix: str = "") -> DataFrame:
-    """Wide 0/1 table, one ``<prefix><channel>_<label>`` column per listed combination.
+def flag_vocabulary(flags: DataFrame) -> DataFrame:
+    """(channel, label, place) of every combination in ``flags``, numbered from 0 by name."""
+    names = flags.select(F.lit("flags").alias("column_name"), F.to_json(F.struct("channel", "label")).alias("value"))
+    coded = dense_codes(names)
+    parts = F.from_json("value", "channel string, label string")
+    return coded.select(parts.alias("x"), F.col("code").alias("place")).select("x.channel", "x.label", "place")
 
-    ``columns`` is the fixed column list (the label vocabulary), so the pivot
-    needs no extra pass to discover its values and scoring tables get exactly
-    the training columns.
-    """
-    combo = F.concat(F.lit(prefix), F.concat_ws("_", "channel", "label"))
-    wide = flags.withColumn("combo", combo).groupBy("customer_id", "season").pivot("combo", columns).agg(F.lit(1))
-    return wide.fillna(0, subset=columns)
+
+def flag_places(flags: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """(customer_id, season, places): the places of all combinations of a customer's season that ``vocabulary`` has."""
+    known = lookup_join(flags, vocabulary, ["channel", "label"], "inner", salt_by=["customer_id", "season"])
+    return known.groupBy("customer_id", "season").agg(F.sort_array(F.collect_set("place")).alias("places"))
+
+
+def flag_vector(places: Column, size: int) -> Column:
+    """A sparse vector of ``size`` flags with 1 at ``places``, in the form in which vectors are stored; NULL has no flag."""
+    places = F.coalesce(places, F.array().cast("array<int>"))
+    return F.struct(F.lit(0).cast("tinyint").alias("type"), F.lit(size).alias("size"), places.alias("indices"), F.transform(places, lambda _: F.lit(1.0)).alias("values"))

@@ -53,17 +53,10 @@ def customer_block(snapshot_rows: DataFrame, lags: int) -> DataFrame:
 
 def non_focus_history(targets: DataFrame, other_totals: DataFrame, first: int, lags: int, key: str = "customer_id") -> DataFrame:
     """Non-focus quantity and lines of each target row over its lag seasons (not before ``first``)."""
-    other = other_totals.withColumnRenamed("season", "bought")
-    window = (F.col("bought") >= F.greatest(F.col("season") - lags, F.lit(first))) & (F.col("bought") <= F.col("season") - 1)
-    return (
-        targets.select(key, "season")
-        .join(other, key, "left")
-        .groupBy(key, "season")
-        .agg(
-            F.coalesce(F.sum(F.when(window, F.col("quantity"))), F.lit(0.0)).alias("non_focus_qty"),
-            F.coalesce(F.sum(F.when(window, F.col("lines"))), F.lit(0)).cast("long").alias("non_focus_lines"),
-        )
-    )
+    following = F.explode(F.sequence(F.col("season") + 1, F.col("season") + lags)).alias("season")
+    bought = other_totals.filter(F.col("season") >= first).select(key, following, "quantity", "lines").groupBy(key, "season")
+    totals = bought.agg(F.sum("quantity").alias("non_focus_qty"), F.sum("lines").alias("non_focus_lines"))
+    return targets.select(key, "season").join(totals, [key, "season"], "left").fillna(0, subset=["non_focus_qty", "non_focus_lines"])
 
 
 def retailer_panel(focus_cube: DataFrame, first: int, last: int) -> DataFrame:
@@ -107,15 +100,13 @@ def attach_blocks(
     retailers: DataFrame | None,
     products: DataFrame | None,
     market: DataFrame | None,
-    flags: DataFrame | None,
 ) -> DataFrame:
-    """Left-join the retailer, product, market and contact-flag blocks to customer rows.
+    """Left-join the retailer, product and market blocks to customer rows.
 
     The market block has one row per season and is broadcast.  The retailer and
     product blocks may grow with the data, and a few retailers and products are the
     top ones of very many customers, so they go through the size-checked, salted
-    lookup join, which counts them: pass stored tables.  Flags
-    are one row per (customer, season) on both sides and join by key.
+    lookup join, which counts them: pass stored tables.
     """
     out = customers
     if retailers is not None:
@@ -139,8 +130,6 @@ def attach_blocks(
     if market is not None:
         shifted = market.withColumn("MKT_season", (F.col("season") + 1).cast("int")).drop("season")
         out = out.join(F.broadcast(shifted), out["season"] == shifted["MKT_season"], "left").drop("MKT_season")
-    if flags is not None:
-        out = out.join(flags, ["customer_id", "season"], "left")
     return out
 
 

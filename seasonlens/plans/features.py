@@ -13,7 +13,7 @@ before the target instead, which is fully known when scoring.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,7 +30,8 @@ from seasonlens.plans.customer import customer_history
 from seasonlens.session import materialize
 from seasonlens.sources import tables
 
-FLAG_PREFIX = "contact_"
+# Column with the contact labels of a row, as one sparse vector.
+FLAGS = "contact_flags"
 TEXT_FEATURES = {
     "home_region": "region",
     "home_area": "sales_area",
@@ -43,28 +44,27 @@ TEXT_FEATURES = {
 
 @dataclass
 class FeatureSpec:
-    """What a scoring build must reuse from training: quartiles and the flag vocabulary."""
+    """What a scoring build must reuse from training: quartiles and the stored vocabulary of contact flags."""
 
     quartiles: tuple | None = None
-    flags: list[str] = field(default_factory=list)
+    flags: DataFrame | None = None
 
 
-def flag_vocabulary(contacts: DataFrame, settings: Settings = DEFAULT, before: int | None = None) -> list[str]:
-    """All ``contact_<channel>_<label>`` columns seen among customer contacts, of seasons before ``before`` if given."""
+def flag_vocabulary(contacts: DataFrame, settings: Settings = DEFAULT, before: int | None = None) -> DataFrame:
+    """(channel, label, place) of all labels of customer contacts, of seasons before ``before`` if given; a stored table."""
     customer = contact_ops.customer_contacts(contacts, settings)
     if before is not None:
         customer = customer.filter(F.col("season") < before)
-    combos = contact_ops.occurrences(customer, settings).select(F.concat_ws("_", "channel", "label").alias("c")).distinct()
-    return sorted(FLAG_PREFIX + r["c"] for r in combos.collect())
+    return materialize(contact_ops.flag_vocabulary(contact_ops.occurrences(customer, settings)))
 
 
-def flag_block(contacts: DataFrame, vocabulary: list[str], contact_lag: int, settings: Settings = DEFAULT) -> DataFrame:
-    """0/1 flag columns per (customer, target season) from the contacts ``contact_lag`` seasons earlier."""
-    customer = contact_ops.customer_contacts(contacts, settings)
-    flags = contact_ops.contact_flags(customer, settings).withColumn("season", (F.col("season") + contact_lag).cast("int"))
-    if not vocabulary:
-        return flags.select("customer_id", "season").distinct()
-    return contact_ops.flag_columns(flags, vocabulary, FLAG_PREFIX)
+def attach_flags(rows: DataFrame, contacts: DataFrame, vocabulary: DataFrame, contact_lag: int, settings: Settings = DEFAULT) -> DataFrame:
+    """``rows`` with a sparse vector of the contact labels ``contact_lag`` seasons before their target season."""
+    flags = contact_ops.contact_flags(contact_ops.customer_contacts(contacts, settings), settings)
+    places = contact_ops.flag_places(flags, vocabulary).withColumn("season", (F.col("season") + contact_lag).cast("int"))
+    size = (vocabulary.agg(F.max("place")).first()[0] or 0) + 1
+    joined = rows.join(places, ["customer_id", "season"], "left")
+    return joined.withColumn(FLAGS, contact_ops.flag_vector(F.col("places"), size)).drop("places")
 
 
 def _cut(lines: DataFrame, season: int | None) -> DataFrame:
@@ -79,44 +79,41 @@ def feature_cube(lines: DataFrame, season: int | None, settings: Settings = DEFA
 def customer_feature_rows(
     lines: DataFrame, season: int | None, scoring: bool, settings: Settings, quartiles=None, cube: DataFrame | None = None, fit_before: int | None = None
 ):
-    """Customer block with choices, territory, timing, non-focus history and size band."""
+    """Customer block with choices, territory, timing, non-focus history and size band.
+
+    One panel that reaches a season past the data holds the rows to train on and those to score.
+    """
     cube = cube if cube is not None else feature_cube(lines, season, settings)
-    h = customer_history(None, settings, scoring, cube=cube)
-    snap = h.snapshot()
-    if scoring:
-        rows = snap.filter((F.col("season") == h.last + 1) & (F.col("qty_lag1") > 0))
-    else:
-        rows = snap.filter(F.col("qty_lag1") > 0)
+    h = customer_history(None, settings, True, cube=cube)
+    training = h.targets().filter(F.col("season") <= h.last)
+    rows = h.targets().filter(F.col("season") > h.last) if scoring else training
     block = fops.customer_block(rows, settings.lags)
     block = choices.attach_previous(block, choices.season_profile(h.focus))
     other = cube_totals(other_part(h.cube), "customer_id")
     block = block.join(fops.non_focus_history(rows, other, h.first, settings.lags), ["customer_id", "season"], "left")
     if quartiles is None:
-        train_rows = h.snapshot().filter(F.col("qty_lag1") > 0) if scoring else rows
-        if fit_before is not None:
-            train_rows = train_rows.filter(F.col("season") < fit_before)
-        quartiles = choices.quartiles(train_rows.select(F.col("qty_lag1").cast("double").alias("q")), "q")
-    block = choices.size_band(block, "qty_lag1", bounds=quartiles)
-    return block, h, quartiles
+        fitted = training if fit_before is None else training.filter(F.col("season") < fit_before)
+        quartiles = choices.quartiles(fitted.select(F.col("qty_lag1").cast("double").alias("q")), "q")
+    return choices.size_band(block, "qty_lag1", bounds=quartiles), h, quartiles
 
 
 def build_features(
     lines: DataFrame,
-    contacts: DataFrame | None,
+    contacts: DataFrame,
     season: int | None = None,
     scoring: bool = False,
     settings: Settings = DEFAULT,
     spec: FeatureSpec | None = None,
     contact_lag: int = 0,
-    cube: DataFrame | None = None,
     fit_before: int | None = None,
 ) -> tuple[DataFrame, FeatureSpec]:
     """The full feature table (training or scoring) and the spec a scoring build must reuse.
 
     With ``fit_before``, quartiles and flag vocabulary come from target seasons before it.
+    Training and scoring tables have the same columns.
     """
     spec = spec or FeatureSpec()
-    cube = cube if cube is not None else feature_cube(lines, season, settings)
+    cube = feature_cube(lines, season, settings)
     block, h, quartiles = customer_feature_rows(lines, season, scoring, settings, spec.quartiles, cube, fit_before)
     last = h.last + (1 if scoring else 0)
     retailers = materialize(fops.retailer_block(h.cube, h.first, last, settings.lags))
@@ -125,15 +122,13 @@ def build_features(
         "PROD_",
     )
     products = materialize(products)
-    market = fops.prefixed(market_summary(status_summary(lifecycle_status(h.panel), h.first + 1, h.last)), "MKT_")
-    flags = None
+    known = h.panel.filter(F.col("season") <= h.last)
+    market = fops.prefixed(market_summary(status_summary(lifecycle_status(known), h.first + 1, h.last)), "MKT_")
     vocabulary = spec.flags
-    if contacts is not None:
-        if not vocabulary and not scoring:
-            vocabulary = flag_vocabulary(contacts, settings, None if fit_before is None else fit_before - contact_lag)
-        flags = flag_block(contacts, vocabulary, contact_lag, settings)
-    table = fops.attach_blocks(block, retailers, products, market, flags)
-    return fops.fill_missing(table), FeatureSpec(quartiles, vocabulary)
+    if vocabulary is None:
+        vocabulary = flag_vocabulary(contacts, settings, None if fit_before is None else fit_before - contact_lag)
+    table = fops.fill_missing(fops.attach_blocks(block, retailers, products, market))
+    return attach_flags(table, contacts, vocabulary, contact_lag, settings), FeatureSpec(quartiles, vocabulary)
 
 
 def _inputs(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
@@ -210,27 +205,17 @@ def training_table(spark: SparkSession, root: str, season: int | None = None, se
 def scoring_table(spark: SparkSession, root: str, season: int | None = None, settings: Settings = DEFAULT) -> DataFrame:
     """Rows for the season after ``season`` (default: the latest), for customers active in it.
 
-    Projected onto the training table's columns: columns the scoring data
-    lacks are 0; the label is unknown (NULL).
+    The columns are those of the training table; the label is unknown (NULL).
     """
     lines, contacts = _inputs(spark, root)
-    cube = feature_cube(lines, season, settings)
-    train, spec = build_features(lines, contacts, season, False, settings, cube=cube)
-    rows, _ = build_features(lines, contacts, season, True, settings, spec, cube=cube)
-    return project(rows, train.columns).withColumn("label", F.lit(None).cast("int"))
-
-
-def project(rows: DataFrame, columns: list[str]) -> DataFrame:
-    """Select ``columns`` from ``rows``; a column ``rows`` lacks becomes 0."""
-    present = set(rows.columns)
-    return rows.select(*[F.col(f"`{c}`") if c in present else F.lit(0).alias(c) for c in columns])
+    rows, _ = build_features(lines, contacts, season, True, settings)
+    return rows.withColumn("label", F.lit(None).cast("int"))
 
 
-def active_cohort_history(spark: SparkSession, root: str, season: int | None = None) -> DataFrame:
-    """Full order history of every customer with any line in ``season`` (default: the latest)."""
+def active_cohort_history(spark: SparkSession, root: str, season: int | None = None, settings: Settings = DEFAULT) -> DataFrame:
+    """Full order history of every customer with any line in ``season`` (default: the settings' season)."""
     lines = tables.order_lines(spark, root)
-    if season is None:
-        season = season_bounds(lines.filter(F.col("customer_id").isNotNull()))[1]
+    season = season or settings.default_season
     cohort = materialize(lines.filter((F.col("season") == season) & F.col("customer_id").isNotNull()).select("customer_id").distinct())
     # One customer may hold a large share of all lines: the cohort is broadcast when
     # small and otherwise joined with the large side salted.

@@ -10,21 +10,25 @@ customers active in Y for season Y + 1 with exactly that model.
 from __future__ import annotations
 
 import hashlib
+from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
+from pyspark.ml import PipelineModel
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from seasonlens.config import DEFAULT, Settings
 from seasonlens.functions.text import trim_to_null
 from seasonlens.operators import model as mops
-from seasonlens.operators import selection
+from seasonlens.operators import choices, selection
 from seasonlens.operators.lines import focus_lines
+from seasonlens.operators.moments import best_correlated, moments_before, moments_by_season
 from seasonlens.plans.customer import customer_activity_history
-from seasonlens.plans.features import FLAG_PREFIX, TEXT_FEATURES, FeatureSpec, build_features, customer_features, project
-from seasonlens.session import job_path, materialize
-from seasonlens.sources import tables
-from seasonlens.sources.sinks import read_season, replace_table, write_season
+from seasonlens.plans.features import FLAGS, TEXT_FEATURES, FeatureSpec, build_features, customer_features
+from seasonlens.session import job_path, materialize, scratch_path
+from seasonlens.sources import tables, versions
+from seasonlens.sources.sinks import read_season, write_season
 
 HISTORY_FEATURES = [
     "active_lags",
@@ -64,8 +68,11 @@ def min_max_scaled_history(spark: SparkSession, root: str, season: int | None =
     return selection.apply_min_max(rows, bounds).select("customer_id", "season", *HISTORY_FEATURES)
 
 
-def code_values(lines: DataFrame, season: int, settings: Settings = DEFAULT) -> DataFrame:
-    """(column_name, value) of the categorical columns on qualifying lines of the seasons before ``season``."""
+def code_values(lines: DataFrame, season: int, settings: Settings = DEFAULT, first_season: bool = False) -> DataFrame:
+    """(column_name, value) of the categorical columns on qualifying lines of the seasons before ``season``.
+
+    With ``first_season`` each value comes once, with the season it was first seen in.
+    """
     focus = focus_lines(lines, settings).filter(F.col("season") < season)
     pairs = F.explode(
         F.array(
@@ -75,7 +82,8 @@ def code_values(lines: DataFrame, season: int, settings: Settings = DEFAULT) ->
             F.struct(F.lit("retailer_id").alias("column_name"), F.col("retailer_id").alias("value")),
         )
     )
-    return focus.select(pairs.alias("x")).select("x.column_name", "x.value").filter(F.col("value").isNotNull())
+    values = focus.select("season", pairs.alias("x")).select("x.column_name", "x.value", "season").filter(F.col("value").isNotNull())
+    return values.groupBy("column_name", "value").agg(F.min("season").alias("first_season")) if first_season else values.drop("season")
 
 
 def category_codes(spark: SparkSession, root: str, season: int | None = None, settings: Settings = DEFAULT) -> DataFrame:
@@ -86,36 +94,75 @@ def category_codes(spark: SparkSession, root: str, season: int | None = None, se
 
 def _training(spark: SparkSession, root: str, season: int | None, settings: Settings):
     season = season or settings.default_season
-    table, spec = build_features(tables.order_lines(spark, root), tables.contacts(spark, root), season, False, settings)
-    return materialize(table), spec, season
+    table, _ = build_features(tables.order_lines(spark, root), tables.contacts(spark, root), season, False, settings)
+    return materialize(table), season
 
 
 def drop_uninformative(spark: SparkSession, root: str, season: int | None = None, settings: Settings = DEFAULT) -> DataFrame:
     """The training table without placeholder and constant columns (contact flags kept)."""
-    table, _, _ = _training(spark, root, season, settings)
-    return selection.drop_uninformative(table, (FLAG_PREFIX,))
+    table, _ = _training(spark, root, season, settings)
+    return selection.drop_uninformative(table, (FLAGS,))
 
 
 def select_features(spark: SparkSession, root: str, season: int | None = None, settings: Settings = DEFAULT) -> DataFrame:
     """The training table reduced to the best-correlated features, contact flags and text columns."""
-    table, _, season = _training(spark, root, season, settings)
-    informative = selection.drop_uninformative(table, (FLAG_PREFIX,))
-    selected, _ = _select(informative, season, settings.selected_features)
-    return selected
+    table, season = _training(spark, root, season, settings)
+    informative = selection.drop_uninformative(table, (FLAGS,))
+    _, chosen = selection.select_features(informative.filter(F.col("season") < season), "label", settings.selected_features, (FLAGS,))
+    return informative.select("customer_id", "season", "label", *[F.col(f"`{c}`") for c in chosen], FLAGS, *TEXT_FEATURES)
+
+
+def read_vectors(spark: SparkSession, path: str) -> DataFrame:
+    """A stored feature table with its contact flags as vectors."""
+    stored = spark.read.parquet(path)
+    row = stored.select(f"{FLAGS}.size").first()
+    size = {"ml_attr": {"num_attrs": row[0] if row else 1}}
+    flags = StructField(FLAGS, VectorUDT(), metadata=size)
+    return spark.read.schema(StructType([flags if f.name == FLAGS else f for f in stored.schema])).parquet(path)
+
+
+def _with_vectors(rows: DataFrame) -> DataFrame:
+    path = scratch_path(rows.sparkSession, "features")
+    rows.write.parquet(path)
+    return read_vectors(rows.sparkSession, path)
+
+
+@dataclass
+class Fitted:
+    """A model with what its input went through, and all rows as it takes them."""
 
+    model: PipelineModel
+    features: list[str]
+    bounds: dict[str, tuple[float, float]]
+    rows: DataFrame
 
-def _select(table: DataFrame, season: int, places: int) -> tuple[DataFrame, list[str]]:
-    """Rank on the training seasons only, then project the whole table; the label takes one of the places."""
-    _, chosen = selection.select_features(table.filter(F.col("season") < season), "label", places, (FLAG_PREFIX,))
-    flags = [c for c in table.columns if c.startswith(FLAG_PREFIX)]
-    text = [c for c in TEXT_FEATURES if c in table.columns]
-    keep = ["customer_id", "season", "label", *chosen, *flags, *text]
-    return table.select(*[F.col(f"`{c}`") for c in keep]), chosen
 
+def fit_retention(table: DataFrame, season: int, settings: Settings = DEFAULT) -> Fitted:
+    """Scale a table of chosen features and fit the trees, both on the rows of seasons before ``season`` alone.
 
-def saved_training_path(out: str, season: int) -> str:
-    """Folder of the training table selected for ``season``; its rows keep their own target seasons."""
-    return f"{out}/training_table/{season}"
+    The result depends on those rows, not on how they are stored or what follows them.
+    """
+    numbers = selection.numeric_columns(table, ("season", "label"))
+    bounds = selection.fit_min_max(table.filter(F.col("season") < season), numbers)
+    columns = ["customer_id", "season", "label", *[F.col(f"`{c}`") for c in numbers], FLAGS]
+    tasks = int(table.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ordered = selection.apply_min_max(table, bounds).select(*columns).repartition(tasks, "customer_id").sortWithinPartitions("customer_id", "season")
+    rows = materialize(ordered)  # the fit and every scoring read this narrow table
+    features = [*numbers, FLAGS]
+    return Fitted(mops.fit(rows.filter(F.col("season") < season), features, "label", settings), features, bounds, rows)
+
+
+def _model_path(out: str, season: int) -> str:
+    return f"{out}/model/season={season}"
+
+
+def saved_training_path(spark: SparkSession, out: str, season: int) -> str | None:
+    """Folder of the training table that the current model of ``season`` was fitted on; None without a model.
+
+    Its rows keep their own target seasons, and it holds all that a fit needs.
+    """
+    version = versions.current(spark, _model_path(out, season))
+    return version and f"{version}/training_table"
 
 
 def train_retention(
@@ -129,68 +176,115 @@ def train_retention(
 ) -> dict:
     """Train, evaluate and save the retention model for ``season``; returns the run figures.
 
-    Quartiles, flag vocabulary, dropped columns, codes and scaling come from the
-    seasons before ``season`` alone.
+    Quartiles, flag vocabulary, chosen columns, codes and scaling come from the
+    seasons before ``season`` alone.  Training table, model and all that scoring needs are
+    written to a new folder, which replaces the last one in a single step at the end.
     """
     table, spec = build_features(lines, contacts, season, False, settings, contact_lag=contact_lag, fit_before=season)
     table = materialize(table)
-    informative = table.select(selection.drop_uninformative(table.filter(F.col("season") < season), (FLAG_PREFIX,)).columns)
-    selected, chosen = _select(informative, season, settings.selected_features + 1)
-    replace_table(selected, saved_training_path(out, season))
-
+    moments = moments_by_season(table, selection.numeric_columns(table, ("season", "label")))
+    chosen = best_correlated(moments_before(moments, season), settings.selected_features)
     codes = materialize(selection.category_codes(code_values(lines, season, settings)))
-    text = [c for c in TEXT_FEATURES if c in selected.columns]
-    encoded = selection.encode(selected, codes, {c: TEXT_FEATURES[c] for c in text})
-    flags = [c for c in selected.columns if c.startswith(FLAG_PREFIX)]
-    features = [*chosen, *flags, *text]
-    train_rows = encoded.filter(F.col("season") < season)
-    bounds = selection.fit_min_max(train_rows, features)
-    # The fit, the row counts and the hold-out scoring all read this narrow table.
-    scaled = materialize(selection.apply_min_max(encoded, bounds).select("customer_id", "season", "label", *[F.col(f"`{c}`") for c in features]))
-    train = scaled.filter(F.col("season") < season)
-    holdout = scaled.filter(F.col("season") == season)
-    model = mops.fit(train, features, "label", settings)
+    version = versions.new_version(_model_path(out, season))
+    _coded(table, chosen, codes).write.parquet(f"{version}/training_table")
 
+    fitted = fit_retention(read_vectors(spark, f"{version}/training_table"), season, settings)
     meta = {
         "season": season,
-        "features": features,
-        "text": text,
-        "bounds": {c: list(b) for c, b in bounds.items()},
+        "chosen": chosen,
+        "features": fitted.features,
+        "bounds": {c: list(b) for c, b in fitted.bounds.items()},
         "quartiles": list(spec.quartiles) if spec.quartiles else None,
-        "flags": spec.flags,
         "contact_lag": contact_lag,
     }
-    path = f"{out}/model/season={season}"
-    mops.save(spark, model, path, meta)
-    codes.write.mode("overwrite").parquet(f"{path}/codes")
-    scored = mops.score(model, holdout, features)
+    mops.save(spark, fitted.model, version, meta)
+    codes.write.parquet(f"{version}/codes")
+    spec.flags.write.parquet(f"{version}/flags")
+    versions.publish(spark, _model_path(out, season), version)
+    rows = fitted.rows.groupBy((F.col("season") == season).alias("held_out")).count().collect()
+    counts = {r["held_out"]: r["count"] for r in rows}
     return {
         "season": season,
-        "train_rows": train.count(),
-        "holdout_rows": holdout.count(),
-        "features": len(features),
-        "holdout_auc": mops.auc(scored),
+        "train_rows": counts.get(False, 0),
+        "holdout_rows": counts.get(True, 0),
+        "features": len(fitted.features),
+        "holdout_auc": mops.auc(mops.score(fitted.model, fitted.rows.filter(F.col("season") == season), fitted.features)),
     }
 
 
+def _coded(table: DataFrame, chosen: list[str], codes: DataFrame) -> DataFrame:
+    """Ids, label, chosen features, contact flags, and the codes of all texts."""
+    coded = selection.with_codes(table, codes, TEXT_FEATURES)
+    return coded.select("customer_id", "season", "label", *[F.col(f"`{c}`") for c in chosen], FLAGS, *TEXT_FEATURES, *(f"{c}_code" for c in TEXT_FEATURES))
+
+
 def predict_retention(
     spark: SparkSession, lines: DataFrame, contacts: DataFrame, season: int, out: str, settings: Settings = DEFAULT
 ) -> DataFrame:
     """Score customers active in ``season`` for ``season + 1`` with the model saved for ``season``."""
-    path = f"{out}/model/season={season}"
-    model, meta = mops.load(spark, path)
-    codes = spark.read.parquet(f"{path}/codes")
-    spec = FeatureSpec(tuple(meta["quartiles"]) if meta["quartiles"] else None, meta["flags"])
-    rows, _ = build_features(lines, contacts, season, True, settings, spec, contact_lag=meta.get("contact_lag", 0))
-    rows = project(rows, ["customer_id", "season", *meta["features"]])
-    rows = selection.encode(rows, codes, {c: TEXT_FEATURES[c] for c in meta["text"]})
+    version = versions.current(spark, _model_path(out, season))
+    if version is None:
+        raise ValueError(f"no retention model is saved for season {season}")
+    model, meta = mops.load(spark, version)
+    spec = FeatureSpec(tuple(meta["quartiles"]) if meta["quartiles"] else None, spark.read.parquet(f"{version}/flags"))
+    rows, _ = build_features(lines, contacts, season, True, settings, spec, contact_lag=meta["contact_lag"])
+    rows = _with_vectors(_coded(rows, meta["chosen"], spark.read.parquet(f"{version}/codes")))
     rows = selection.apply_min_max(rows, {c: tuple(b) for c, b in meta["bounds"].items()})
-    scored = mops.score(model, rows, meta["features"])
-    predictions = scored.select("customer_id", "prediction", "probability")
+    predictions = mops.score(model, rows, meta["features"]).select("customer_id", "prediction", "probability")
     write_season(predictions, out, "predictions", season + 1)
     return read_season(spark, out, "predictions", season + 1).select("customer_id", "season", "prediction", "probability")
 
 
+def retrain_saved_table_job(spark: SparkSession, root: str, season: int | None = None, settings: Settings = DEFAULT) -> DataFrame:
+    """Fit the model of ``season`` (default: the settings' season) again from its saved training table alone.
+
+    One row for each target season in the table, with how well the new model ranks its
+    customers; ``held_out`` marks the season that it wasn't fitted on.  Order lines and contacts are
+    only read if no model has been saved yet.  The saved table and model stay.
+    """
+    season = season or settings.default_season
+    out = _model_root(spark, root)
+    if saved_training_path(spark, out, season) is None:
+        train_retention(spark, tables.order_lines(spark, root), tables.contacts(spark, root), season, out, settings)
+    fitted = fit_retention(read_vectors(spark, saved_training_path(spark, out, season)), season, settings)
+    found = mops.auc_by_season(mops.score(fitted.model, fitted.rows, fitted.features))
+    return found.select("season", (F.col("season") == season).cast("int").alias("held_out"), "rows", "returning", "auc")
+
+
+def retention_backtest(lines: DataFrame, contacts: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
+    """How well each past season's returns could have been predicted from what was known before it.
+
+    Features look at earlier seasons only, contact flags at the season before.  For each
+    held-out season everything is fitted anew on the rows of seasons before it.
+    """
+    spark = lines.sparkSession
+    # The size band depends on quartiles, which each cut has its own of.
+    table, _ = build_features(lines, contacts, None, False, settings, FeatureSpec(quartiles=(0.0, 0.0)), contact_lag=1)
+    table = _with_vectors(table.drop("size_band"))
+    moments = moments_by_season(table, selection.numeric_columns(table, ("season", "label")))
+    seen = focus_lines(lines, settings).select(F.max("season")).first()[0] or 0
+    values = materialize(code_values(lines, seen + 1, settings, first_season=True))
+    found = []
+    for season in sorted(moments)[1:]:
+        earlier = F.col("season") < season
+        quartiles = choices.quartiles(table.filter(earlier).select(F.col("qty_lag1").cast("double").alias("q")), "q")
+        rows = choices.size_band(table.filter(F.col("season") <= season), "qty_lag1", bounds=quartiles)
+        band = moments_by_season(rows.select("season", "label", "size_band"), ["size_band"])
+        chosen = best_correlated(moments_before(moments, season) | moments_before(band, season), settings.selected_features)
+        codes = materialize(selection.category_codes(values.filter(F.col("first_season") < season)))
+        fitted = fit_retention(_coded(rows, chosen, codes), season, settings)
+        scored = mops.score(fitted.model, fitted.rows.filter(F.col("season") == season), fitted.features)
+        held_out = mops.auc_by_season(scored).first()
+        train_rows = sum(next(iter(m.values())).rows for s, m in moments.items() if s < season)
+        found.append((season, train_rows, held_out["rows"], held_out["returning"], held_out["auc"]))
+    return spark.createDataFrame(found, "season int, train_rows bigint, holdout_rows bigint, returning bigint, holdout_auc double")
+
+
+def retention_backtest_job(spark: SparkSession, root: str, settings: Settings = DEFAULT) -> DataFrame:
+    """One row for each season from the second target season on: rows, returning customers and hold-out accuracy."""
+    return retention_backtest(tables.order_lines(spark, root), tables.contacts(spark, root), settings)
+
+
 def train_retention_job(spark: SparkSession, root: str, season: int | None = None, settings: Settings = DEFAULT) -> DataFrame:
     """Train and save the next-season retention model for ``season`` (default: the settings' season); one summary row."""
     season = season or settings.default_season
@@ -201,17 +295,6 @@ def train_retention_job(spark: SparkSession, root: str, season: int | None = Non
     )
 
 
-def _model_saved(spark: SparkSession, out: str, season: int) -> bool:
-    """Whether a training run has finished; its category codes are written last.  Any other error is raised."""
-    try:
-        spark.read.parquet(f"{out}/model/season={season}/codes")
-    except AnalysisException as error:
-        if error.getCondition() == "PATH_NOT_FOUND":
-            return False
-        raise
-    return True
-
-
 def predict_retention_job(spark: SparkSession, root: str, season: int | None = None, settings: Settings = DEFAULT) -> DataFrame:
     """Write next-season retention predictions for the customers active in ``season`` (default: the settings' season).
 
@@ -220,7 +303,7 @@ def predict_retention_job(spark: SparkSession, root: str, season: int | None = N
     season = season or settings.default_season
     out = _model_root(spark, root)
     lines, contacts = tables.order_lines(spark, root), tables.contacts(spark, root)
-    if not _model_saved(spark, out, season):
+    if versions.current(spark, _model_path(out, season)) is None:
         train_retention(spark, lines, contacts, season, out, settings)
     return predict_retention(spark, lines, contacts, season, out, settings)
 
