@@ -14,6 +14,7 @@ from array import array
 from bisect import bisect_right
 from collections import Counter
 from collections.abc import Iterator
+from itertools import islice
 from unicodedata import is_normalized
 
 import numpy as np
@@ -26,8 +27,10 @@ from tokenizers import Tokenizer
 from seasonlens.llm.workers import only_model, ship_package
 from seasonlens.session import materialize
 
-# Words and parts of words whose ids a worker remembers before it starts afresh.
-REMEMBERED_WORDS, REMEMBERED_PARTS = 200_000, 500_000
+# Words and parts of words whose ids a worker remembers before it forgets the older half.
+REMEMBERED_WORDS, REMEMBERED_PARTS = 400_000, 800_000
+# Parts that are encoded as one text, which saves most of the cost of a call.
+PARTS_AT_ONCE = 1000
 # Control characters that Python counts as white space and the tokenizer doesn't, and
 # letters whose lower case depends on what stands next to them or is longer.
 _UNSURE = {"\x1c", "\x1d", "\x1e", "\x1f", "\u03a3", "\u0130"}
@@ -49,22 +52,42 @@ class WordTokenizer:
         if not _UNSURE.isdisjoint(text) or not is_normalized("NFC", text):
             return self._encode([text])[0]
         words = text.lower().split()
-        if len(self.words) > REMEMBERED_WORDS:
-            self.words.clear()
-        if len(self.parts) > REMEMBERED_PARTS:
-            self.parts.clear()
-        cut = {word: _PARTS.findall(word) for word in set(words).difference(self.words)}
+        _forget(self.words, REMEMBERED_WORDS)
+        _forget(self.parts, REMEMBERED_PARTS)
+        cut = {word: (word,) if word.isalpha() else _PARTS.findall(word) for word in set(words).difference(self.words)}
         new = list({part for parts in cut.values() for part in parts}.difference(self.parts))
         if new:
-            self.parts.update(zip(new, self._encode(new), strict=True))
+            self.parts.update(zip(new, self._encode_parts(new), strict=True))
         for word, parts in cut.items():
-            self.words[word] = b"".join(map(self.parts.__getitem__, parts))
+            self.words[word] = self.parts[parts[0]] if len(parts) == 1 else b"".join(map(self.parts.__getitem__, parts))
         return b"".join(map(self.words.__getitem__, words))
 
+    def _encode_parts(self, parts: list[str]) -> list[bytes]:
+        """Ids of each part, from texts of many parts; the tokenizer numbers the words that ids belong to."""
+        found = []
+        for first in range(0, len(parts), PARTS_AT_ONCE):
+            some = parts[first : first + PARTS_AT_ONCE]
+            encoding = self.tokenizer.encode(" ".join(some), add_special_tokens=False)
+            numbers = encoding.word_ids
+            if numbers and numbers[-1] != len(some) - 1 or len(set(numbers)) != len(some):
+                found += self._encode(some)
+                continue
+            ids = array("I", encoding.ids).tobytes()
+            ends = (4 * np.searchsorted(numbers, np.arange(len(some) + 1))).tolist()
+            found += [ids[a:b] for a, b in zip(ends[:-1], ends[1:], strict=True)]
+        return found
+
     def _encode(self, texts: list[str]) -> list[bytes]:
         return [array("I", e.ids).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
 
+def _forget(memory: dict[str, bytes], limit: int) -> None:
+    """Drop the older half of a full memory."""
+    if len(memory) > limit:
+        for key in list(islice(memory, limit // 2)):
+            del memory[key]
+
+
 def _tokenizer(definition: str) -> WordTokenizer:
     # A task has one core; threads of the tokenizer's own would take those of other tasks.
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
