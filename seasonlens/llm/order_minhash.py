@@ -7,10 +7,9 @@ that meet are aligned: their similarity is the number of shingles that match in
 order, divided by the number of different shingles of both.
 
 Exact copies are merged first.  Texts that meet are then compared with one
-centre for each group, the text met most often, unless links lead from one to
-the other already.  The next pass takes a new centre, until a pass links
-nothing.  So the comparisons of a group of near copies grow with its texts, not
-with their square.
+centre for each group, the text met most often, and those still apart with a
+second one.  So the comparisons of a group of near copies grow with its texts,
+not with their square.
 
 Texts that share much but are no near copies of a centre, such as pages of one
 template, may still hold near copies of each other.  They are split by their
@@ -36,6 +35,8 @@ from seasonlens.session import materialize
 
 # The low bits of a table's hash hold the place of the shingle in its text.
 PLACE_BITS = np.uint64((1 << 24) - 1)
+# Texts of a group that all others are compared with, before those still apart are split by what they share.
+CENTRES = 2
 NO_SHINGLE = np.uint64((1 << 64) - 1)
 
 
@@ -177,25 +178,24 @@ def _text_classes(copies: DataFrame, texts: DataFrame, threshold: float, shingle
         compared = pairs.join(left, "a").join(right, "b").select("a", "b", "a_shingles", "b_shingles")
         return materialize(compared.mapInArrow(_aligner(threshold), "a long, b long"))
 
-    links, classes = None, None
-    while True:
+    # Stars of the classes found so far, to which new links are added.
+    links = texts.sparkSession.createDataFrame([], "a long, b long")
+    for _ in range(CENTRES):
         top = F.max(F.struct("meetings", (-F.col("id")).alias("back"), "length", "class")).alias("top")
         centres = groups.groupBy("key").agg(top, F.min("class").alias("low"), F.max("class").alias("high")).where("low != high").select("key", "top")
         waiting = materialize(groups.join(centres, "key").withColumn("centre", -F.col("top.back")).where("id != centre"))
         alike = F.least("length", "top.length") >= threshold * F.greatest("length", "top.length")
         pairs = waiting.where(alike & (F.col("class") != F.col("top.class"))).select(F.least("centre", "id").alias("a"), F.greatest("centre", "id").alias("b")).distinct()
-        found = alike_pairs(pairs)
-        links = found if links is None else links.union(found)
-        del centres, pairs
+        classes = connected_components(links.union(alike_pairs(pairs)))
+        links = classes.select(F.col("id").alias("a"), F.col("component_id").alias("b"))
+        groups = materialize(waiting.select("key", "id", "length", "meetings").join(classes, "id", "left").select("key", "id", "length", "meetings", F.coalesce("component_id", "id").alias("class")))
+        del centres, pairs, waiting
         release_shuffles(texts.sparkSession)
-        if found.isEmpty():
-            break
-        classes = connected_components(links)
-        groups = waiting.select("key", "id", "length", "meetings").join(classes, "id", "left").select("key", "id", "length", "meetings", F.coalesce("component_id", "id").alias("class"))
-    mixed = waiting.groupBy("key").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low != high")
-    unsettled = materialize(waiting.join(mixed, "key", "left_semi").select("id", "length", "class").distinct())
+    mixed = groups.groupBy("key").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low != high")
+    unsettled = materialize(groups.join(mixed, "key", "left_semi").select("id", "length", "class").distinct())
+    del groups, mixed
     if unsettled.isEmpty():
-        return classes or connected_components(links)
+        return classes
     possible = materialize(_possible_pairs(unsettled, texts, threshold, shingle_words))
     # A comparison carries both texts' shingles, so at most about one for each text is on the disks at a time.
     shares = -(-possible.count() // sequences.count())
