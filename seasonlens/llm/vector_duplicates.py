@@ -86,34 +86,48 @@ def _comparer(threshold: float):
                 continue
             rows = unit_rows(column(group, "vector"), size)
             a, b = (np.flatnonzero(blocks == x) for x in (first, second))
-            i, j = np.nonzero(rows[a] @ rows[b].T >= threshold - 1e-12)
-            i, j = a[i], b[j]
-            exact = (rows[i] * rows[j]).sum(axis=1) >= threshold
-            i, j = i[exact & (i != j)], j[exact & (i != j)]
+            near = np.zeros((len(ids), len(ids)), bool)
+            for some in _parts(a, 256):
+                near[np.ix_(some, b)] = _near(rows[some], rows[b], threshold)
             if first != second:
-                i, j = np.concatenate((i, j)), np.concatenate((j, i))
-            if not len(i):
-                continue
+                near |= near.T
+            np.fill_diagonal(near, False)
             # A pair that shares several keys counts where it shares the first of them.
             keys = pa.ListArray.flatten(column(group, "keys")).to_numpy().reshape(len(ids), -1)
             counts = np.zeros(len(ids), np.int64)
-            for at in range(0, len(i), 1 << 16):
-                part = slice(at, at + (1 << 16))
-                np.add.at(counts, i[part], copies[j[part]] * (_first_shared(keys[i[part]], keys[j[part]]) == key))
-            root = np.arange(len(ids))
+            everyone = np.arange(len(ids))
+            for some in _parts(everyone, 16):
+                i, j = np.nonzero(near[some])
+                np.add.at(counts, some[i], copies[j] * (_first_shared(keys[some[i]], keys[j]) == key))
+            root = everyone
             while True:
-                lower = root.copy()
-                np.minimum.at(lower, i, root[j])
+                lower = np.concatenate([np.where(near[some], root, len(ids)).min(axis=1) for some in _parts(everyone, 256)])
+                lower = np.minimum(lower, root)
                 lower = lower[lower]
                 if (lower == root).all():
                     break
                 root = lower
-            linked = np.unique(i)
-            yield pa.RecordBatch.from_arrays([pa.array(ids[linked]), pa.array(ids[root[linked]]), pa.array(counts[linked])], ["id", "linked_to", "links"])
+            linked = np.flatnonzero(near.any(axis=1))
+            if len(linked):
+                yield pa.RecordBatch.from_arrays([pa.array(ids[linked]), pa.array(ids[root[linked]]), pa.array(counts[linked])], ["id", "linked_to", "links"])
 
     return compare
 
 
+def _parts(places: np.ndarray, size: int) -> Iterator[np.ndarray]:
+    return (places[at : at + size] for at in range(0, len(places), size))
+
+
+def _near(a: np.ndarray, b: np.ndarray, threshold: float) -> np.ndarray:
+    """Whether each row of ``a`` has a cosine of ``threshold`` or more with each of ``b``; close cases are summed up in a fixed order."""
+    cosines = a @ b.T
+    near = cosines >= threshold
+    i, j = np.nonzero(np.abs(cosines - threshold) < 1e-9)
+    for at in _parts(np.arange(len(i)), 1 << 14):
+        near[i[at], j[at]] = (a[i[at]] * b[j[at]]).sum(axis=1) >= threshold
+    return near
+
+
 def _first_shared(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """Smallest key that two rows of keys have in common."""
     least = np.full(len(a), np.iinfo(np.int32).max, np.int32)

@@ -5,8 +5,10 @@ from __future__ import annotations
 import base64
 import hashlib
 import math
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -126,3 +128,26 @@ def test_header_filters_reach_the_reader(spark, tmp_path):
     assert [r["page_id"] for r in read.where(F.col("target_uri").isin("http://b/")).collect()] == [2]
     light = spark.read.format("warc").option("payload", "false").load(f"{tmp_path}/archive")
     assert light.where("payload is null").count() == 2
+
+
+def test_a_block_of_near_copies_takes_little_memory():
+    rng = np.random.default_rng(3)
+    size, n = 64, vector_duplicates.BLOCK_ROWS
+    rows = (rng.normal(size=size) + rng.normal(size=(n, size)) * 0.1).astype(np.float32)
+    keys = vector_duplicates.table_keys(rows, 12, 5, 2)
+    key = int(keys[0, 0])
+    columns = {
+        "size": pa.array([size] * n, pa.int32()), "key": pa.array([key] * n, pa.int32()), "first": pa.array([0] * n, pa.int32()), "second": pa.array([0] * n, pa.int32()),
+        "id": pa.array(range(n), pa.int64()), "copies": pa.array([1] * n, pa.int64()), "block": pa.array([0] * n, pa.int32()),
+        "vector": pa.array(rows.tolist(), pa.list_(pa.float32())), "keys": pa.array(np.tile(keys[0], (n, 1)).tolist(), pa.list_(pa.int32())),
+    }
+    key_is_first = key == keys[0].min()
+    tracemalloc.start()
+    (found,) = vector_duplicates._comparer(0.9)(iter([pa.RecordBatch.from_pydict(columns)]))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 300e6
+    unit = rows.astype(float) / np.linalg.norm(rows.astype(float), axis=1, keepdims=True)
+    links = (unit @ unit.T >= 0.9).sum(axis=1) - 1
+    assert found.column("links").to_pylist() == (links if key_is_first else links * 0).tolist()
+    assert set(found.column("linked_to").to_pylist()) == {0}
