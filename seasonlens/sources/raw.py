@@ -3,7 +3,7 @@
 The order-line export is UTF-8, the contact log ISO-8859-1, and the market
 census a headerless two-column table.  Columns are found by their names in the
 header, in any order, and cast to an explicit schema; ``names`` maps an
-export's own column names to the ones used here.
+export's own column names to the ones used here.  Quoted fields may span lines.
 """
 
 from __future__ import annotations
@@ -21,7 +21,8 @@ def _reader(spark: SparkSession, encoding: str) -> DataFrameReader:
 
 def _read_named(spark: SparkSession, path: str, schema: StructType, encoding: str, names: dict[str, str] | None) -> DataFrame:
     """The schema's columns by header name; values that don't fit their type become null."""
-    raw = _reader(spark, encoding).option("header", True).csv(path).withColumnsRenamed(names or {})
+    reader = _reader(spark, encoding).option("header", True).option("multiLine", True).option("lineSep", "\n")
+    raw = reader.option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path).withColumnsRenamed(names or {})
     missing = [c for c in schema.fieldNames() if c not in raw.columns]
     if missing:
         raise ValueError(f"{path} has no column for {', '.join(missing)}")
