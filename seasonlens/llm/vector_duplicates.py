@@ -92,11 +92,13 @@ def _comparer(threshold: float):
             if first != second:
                 near |= near.T
             np.fill_diagonal(near, False)
+            if not near.any():
+                continue
             # A pair that shares several keys counts where it shares the first of them.
             keys = pa.ListArray.flatten(column(group, "keys")).to_numpy().reshape(len(ids), -1)
             counts = np.zeros(len(ids), np.int64)
             everyone = np.arange(len(ids))
-            for some in _parts(everyone, 16):
+            for some in _parts(everyone, max(1, (1 << 16) // len(ids))):
                 i, j = np.nonzero(near[some])
                 np.add.at(counts, some[i], copies[j] * (_first_shared(keys[some[i]], keys[j]) == key))
             root = everyone
@@ -108,8 +110,7 @@ def _comparer(threshold: float):
                     break
                 root = lower
             linked = np.flatnonzero(near.any(axis=1))
-            if len(linked):
-                yield pa.RecordBatch.from_arrays([pa.array(ids[linked]), pa.array(ids[root[linked]]), pa.array(counts[linked])], ["id", "linked_to", "links"])
+            yield pa.RecordBatch.from_arrays([pa.array(ids[linked]), pa.array(ids[root[linked]]), pa.array(counts[linked])], ["id", "linked_to", "links"])
 
     return compare
 
