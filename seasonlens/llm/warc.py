@@ -132,11 +132,17 @@ class WarcReader(DataSourceReader):
         rows, held = [], 0
         with store.open_input_stream(f"{path}/{partition.name}", compression=None, buffer_size=1 << 20) as file:
             while start := file.read(GZIP_START.size):
-                packed = file.read(GZIP_START.unpack(start)[7] - GZIP_START.size)
+                size = GZIP_START.unpack(start)[7] - GZIP_START.size if len(start) == GZIP_START.size else 0
+                packed = file.read(size)
+                if not size or len(packed) < size:
+                    raise ValueError(f"{partition.name} ends within a record")
                 inflate = zlib.decompressobj(-15)
                 content = inflate.decompress(packed, 2048)
                 while content.count(b"\r\n\r\n") < 2:
-                    content += inflate.decompress(inflate.unconsumed_tail, 2048)
+                    more = inflate.decompress(inflate.unconsumed_tail, 2048)
+                    if not more:
+                        raise ValueError(f"a record of {partition.name} has no whole header")
+                    content += more
                 record, body = parsed_headers(content)
                 if not self._matches(record):
                     continue

@@ -151,3 +151,16 @@ def test_a_block_of_near_copies_takes_little_memory():
     links = (unit @ unit.T >= 0.9).sum(axis=1) - 1
     assert found.column("links").to_pylist() == (links if key_is_first else links * 0).tolist()
     assert set(found.column("linked_to").to_pylist()) == {0}
+
+
+def test_archives_that_end_within_a_record_are_an_error(tmp_path):
+    rows = pa.RecordBatch.from_pydict({"page_id": [1], "url": ["http://a.example/"], "payload": [b"made-up page " * 50], "refers_to": pa.array([None], pa.int64())})
+    options = {"path": str(tmp_path)}
+    written = warc.WarcWriter(options).write(iter([rows]))
+    whole = (tmp_path / written.name).read_bytes()
+    reader = warc.WarcReader(options)
+    assert [b.num_rows for b in reader.read(warc.ArchiveFile(written.name))] == [1]
+    for size in (5, len(whole) // 2, len(whole) - 1):
+        (tmp_path / "cut.warc.gz").write_bytes(whole[:size])
+        with pytest.raises(ValueError, match="ends within a record"):
+            list(reader.read(warc.ArchiveFile("cut.warc.gz")))
