@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
 from helpers import line, rows_by_key, write_tables
-from seasonlens.plans import customer, products
+from seasonlens.operators.joins import weighted_join
+from seasonlens.plans import customer, features, products
 
 # Made-up customers: quantity per season 2013..2019 (0 = no purchase).
 HISTORY = {
@@ -178,3 +181,17 @@ def test_top_choices_ties_and_home_territory(spark, tmp_path):
     assert (top["top_month"], top["top_month_qty"]) == (10, 9)
     home = rows_by_key(customer.customer_home_territory(spark, root), "customer_id", "season")[("NE1", 2019)]
     assert home["home_region"] == "East"
+
+
+def test_customer_features_need_no_join(spark, data_root):
+    rows = features.customer_features(spark, os.path.join(data_root, "sf0.001"))
+    assert "Join" not in rows._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_only_heavy_lookup_rows_are_copied(spark):
+    large = spark.createDataFrame([(i, "big" if i else "small") for i in range(100)] + [(100, None), (101, "none")], "id int, k string")
+    lookup = spark.createDataFrame([("big", 99, 1), ("small", 1, 2), ("unused", None, 3)], "name string, rows int, v int")
+    joined = weighted_join(large, lookup, {"k": "name"}, "rows", ["id"], broadcast_rows=0, rows_per_copy=10)
+    assert joined.columns == ["id", "k", "rows", "v"]
+    assert {r["id"]: r["v"] for r in joined.collect()} == {0: 2, 100: None, 101: None} | dict.fromkeys(range(1, 100), 1)
+    assert joined.count() == 102
