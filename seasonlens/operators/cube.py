@@ -22,15 +22,11 @@ from seasonlens.operators.lines import keyed
 CUBE_KEY = ["customer_id", "season", "focus", "product", "retailer_id", "region", "sales_area", "month"]
 
 
-def purchase_cube(lines: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
-    """Positive purchases totalled per cube key.
-
-    Measures: ``lines`` (identical rows counted), ``quantity``, and for lines
-    with a parseable order date ``day_sum``, ``day_n`` and ``day_max`` (days
-    since the start of the line's season).
-    """
+def purchases(lines: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
+    """Positive purchases, each with the columns of a cube row of its own."""
     day = parse_dmy("order_date")
-    staged = keyed(lines).filter(F.col("quantity") > 0).select(
+    into_season = days_into_season(day, F.col("season"), settings.season_start_month)
+    return keyed(lines).filter(F.col("quantity") > 0).select(
         "customer_id",
         "season",
         F.col("product_group").eqNullSafe(F.lit(settings.focus_group)).alias("focus"),
@@ -39,18 +35,25 @@ def purchase_cube(lines: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
         "region",
         trim_to_null("sales_area").alias("sales_area"),
         F.month(day).alias("month"),
+        F.lit(1).cast("long").alias("lines"),
         "quantity",
-        days_into_season(day, F.col("season"), settings.season_start_month).alias("day"),
-    )
-    return staged.groupBy(*CUBE_KEY).agg(
-        F.count(F.lit(1)).alias("lines"),
-        F.sum("quantity").alias("quantity"),
-        F.sum("day").alias("day_sum"),
-        F.count("day").alias("day_n"),
-        F.max("day").alias("day_max"),
+        into_season.alias("day_sum"),
+        into_season.isNotNull().cast("long").alias("day_n"),
+        into_season.alias("day_max"),
     )
 
 
+def purchase_cube(lines: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
+    """Positive purchases totalled per cube key.
+
+    Measures: ``lines`` (identical rows counted), ``quantity``, and for lines
+    with a parseable order date ``day_sum``, ``day_n`` and ``day_max`` (days
+    since the start of the line's season).
+    """
+    totals = [F.sum(c).alias(c) for c in ("lines", "quantity", "day_sum", "day_n")]
+    return purchases(lines, settings).groupBy(*CUBE_KEY).agg(*totals, F.max("day_max").alias("day_max"))
+
+
 def focus_part(cube: DataFrame) -> DataFrame:
     return cube.filter(F.col("focus"))
 

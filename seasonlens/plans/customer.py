@@ -19,7 +19,7 @@ from seasonlens.operators.joins import lookup_join
 from seasonlens.operators.lifecycle import cohort_triangle, lifecycle_status, market_summary as _market_summary, status_changes
 from seasonlens.operators.lifecycle import status_summary as _status_summary
 from seasonlens.operators.lines import focus_lines, keyed, season_bounds
-from seasonlens.operators.cube import cube_totals, focus_part, other_part, purchase_cube
+from seasonlens.operators.cube import cube_totals, focus_part, other_part, purchase_cube, purchases
 from seasonlens.operators.panel import dense_panel, entity_window, season_matrix, season_totals
 from seasonlens.session import materialize
 from seasonlens.sources import tables
@@ -264,7 +264,8 @@ def non_focus_quantity(spark: SparkSession, root: str, settings: Settings = DEFA
 
 def _profile(spark: SparkSession, root: str, settings: Settings, kinds: tuple, columns: list[str]) -> DataFrame:
     h = _history(spark, root, settings)
-    profile = choices.season_profile(h.focus, kinds)
+    # The choices total the lines themselves; a cube in between would be held in memory beside them.
+    profile = choices.season_profile(focus_part(purchases(h.lines, settings)), kinds)
     return choices.attach_previous(h.targets().select("customer_id", "season"), profile).select("customer_id", "season", *columns)
 
 
