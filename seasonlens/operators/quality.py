@@ -15,6 +15,8 @@ from seasonlens.config import DEFAULT, Settings
 from seasonlens.functions.text import strip
 from seasonlens.functions.dates import parse_dmy, season_end, season_of, season_start
 from seasonlens.functions.labels import is_placeholder
+from seasonlens.operators.joins import lookup_join
+from seasonlens.session import stored
 
 
 def identical_groups(df: DataFrame) -> DataFrame:
@@ -22,6 +24,17 @@ def identical_groups(df: DataFrame) -> DataFrame:
     return df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
 
 
+def repeated_groups(df: DataFrame) -> DataFrame:
+    """Rows that occur more than once (NULLs equal to NULLs), each one time with its multiplicity ``_n``.
+
+    Equal rows have equal hashes, so only rows whose hash occurs again are compared in full.
+    """
+    mark = F.xxhash64(*[F.col(f"`{c}`") for c in df.columns])
+    again = stored(df.groupBy(mark.alias("_mark")).agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > 1).select("_mark"))
+    suspects = lookup_join(df.withColumn("_mark", mark), again, ["_mark"], "left_semi").drop("_mark")
+    return suspects.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > 1)
+
+
 def _report(groups: DataFrame, checks: dict[str, Column]) -> DataFrame:
     n = F.col("_n")
     aggs = [F.sum(F.when(cond, n).otherwise(F.lit(0))).alias(name) for name, cond in checks.items()]
@@ -66,8 +79,7 @@ def contact_checks(contacts: DataFrame, settings: Settings = DEFAULT) -> DataFra
 
 def repeated_lines(lines: DataFrame) -> DataFrame:
     """Per season, groups of identical rows with two or more copies and their surplus."""
-    groups = identical_groups(lines).filter(F.col("_n") > 1)
-    return groups.groupBy("season").agg(
+    return repeated_groups(lines).groupBy("season").agg(
         F.count(F.lit(1)).alias("groups"),
         F.sum(F.col("_n") - 1).cast("long").alias("surplus_rows"),
         F.sum((F.col("_n") - 1) * F.col("quantity")).alias("surplus_quantity"),

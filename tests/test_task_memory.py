@@ -4,9 +4,16 @@ from __future__ import annotations
 
 import os
 
+from seasonlens.operators.quality import repeated_groups
 from seasonlens.plans import customer
 
 
+def test_only_equal_rows_are_repeated(spark):
+    # The hash passes over nulls, so the first two rows share theirs.
+    rows = [(None, "a"), ("a", None), ("b", None), ("b", None), ("b", None), ("c", "d")]
+    assert [tuple(r) for r in repeated_groups(spark.createDataFrame(rows, "x string, y string")).collect()] == [("b", None, 3)]
+
+
 def test_top_choices_need_no_purchase_cube(spark, data_root):
     plan = customer.customer_top_choices(spark, os.path.join(data_root, "sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
     assert "sales_area" not in "".join(step for step in plan.splitlines() if "Relation" not in step)
