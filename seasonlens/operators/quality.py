@@ -1,9 +1,7 @@
 """Data-quality checks that gate loading.
 
-Each report is one grouping of the raw table by all of its columns: a group
-holds identical rows with their multiplicity, so row-level defects are summed
-with that weight and surplus copies fall out of the same pass.  The partial
-aggregation collapses repeated rows before the shuffle.
+Row-level defects are counted where the rows are read.  Surplus copies are found by the
+rows' hashes first, so that whole rows are only shuffled where they may be repeated.
 """
 
 from __future__ import annotations
@@ -19,11 +17,6 @@ from seasonlens.operators.joins import lookup_join
 from seasonlens.session import stored
 
 
-def identical_groups(df: DataFrame) -> DataFrame:
-    """Distinct rows with their multiplicity ``_n`` (NULLs equal to NULLs)."""
-    return df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
-
-
 def repeated_groups(df: DataFrame) -> DataFrame:
     """Rows that occur more than once (NULLs equal to NULLs), each one time with its multiplicity ``_n``.
 
@@ -35,14 +28,12 @@ def repeated_groups(df: DataFrame) -> DataFrame:
     return suspects.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > 1)
 
 
-def _report(groups: DataFrame, checks: dict[str, Column]) -> DataFrame:
-    n = F.col("_n")
-    aggs = [F.sum(F.when(cond, n).otherwise(F.lit(0))).alias(name) for name, cond in checks.items()]
-    aggs.append(F.sum(n - 1).alias("repeated_row"))
-    wide = groups.agg(*aggs)
-    names = [*checks, "repeated_row"]
-    stacked = F.explode(F.array(*[F.struct(F.lit(c).alias("check"), F.col(c).alias("rows")) for c in names]))
-    return wide.select(stacked.alias("x")).select("x.check", F.coalesce(F.col("x.rows"), F.lit(0)).cast("long").alias("rows"))
+def _report(df: DataFrame, checks: dict[str, Column]) -> DataFrame:
+    failing = df.agg(*[F.count_if(cond).alias(name) for name, cond in checks.items()])
+    stacked = F.explode(F.array(*[F.struct(F.lit(c).alias("check"), F.col(c).alias("rows")) for c in checks]))
+    surplus = F.coalesce(F.sum(F.col("_n") - 1), F.lit(0)).cast("long")
+    repeated = repeated_groups(df).agg(surplus.alias("rows")).select(F.lit("repeated_row").alias("check"), "rows")
+    return failing.select(stacked.alias("x")).select("x.check", "x.rows").unionByName(repeated)
 
 
 def order_line_checks(lines: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
@@ -59,7 +50,7 @@ def order_line_checks(lines: DataFrame, settings: Settings = DEFAULT) -> DataFra
         "negative_quantity": F.col("quantity") < 0,
         "blank_area": F.col("sales_area").isNull() | (strip("sales_area") == ""),
     }
-    return _report(identical_groups(lines), {k: F.coalesce(v, F.lit(False)) for k, v in checks.items()})
+    return _report(lines, {k: F.coalesce(v, F.lit(False)) for k, v in checks.items()})
 
 
 def contact_checks(contacts: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
@@ -74,7 +65,7 @@ def contact_checks(contacts: DataFrame, settings: Settings = DEFAULT) -> DataFra
         "placeholder": F.greatest(*[p.cast("int") for p in placeholder]).cast("boolean"),
         "multi_label": F.greatest(*[(r & c.rlike("[,;]")).cast("int") for c, r in zip(channels, real)]).cast("boolean"),
     }
-    return _report(identical_groups(contacts), {k: F.coalesce(v, F.lit(False)) for k, v in checks.items()})
+    return _report(contacts, {k: F.coalesce(v, F.lit(False)) for k, v in checks.items()})
 
 
 def repeated_lines(lines: DataFrame) -> DataFrame:
