@@ -2,8 +2,26 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 
+# Seasons that a task writes side by side; with more of them it sorts the rest.
+OPEN_SEASONS = 64
+
+
+@contextmanager
+def unsorted_seasons(spark: SparkSession) -> Iterator[None]:
+    """Within it, tasks write seasons side by side instead of sorting all of their rows by season first."""
+    name = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(name)
+    spark.conf.set(name, OPEN_SEASONS)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
 
 def replace_table(df: DataFrame, path: str, partition_by: str | None = None) -> None:
     """Write ``df`` as the complete content of the Parquet table at ``path``.
@@ -13,7 +31,8 @@ def replace_table(df: DataFrame, path: str, partition_by: str | None = None) ->
     writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(partition_by)
-    writer.parquet(path)
+    with unsorted_seasons(df.sparkSession):
+        writer.parquet(path)
 
 
 def replace_partitions(df: DataFrame, path: str, partition_by: str = "season") -> None:
