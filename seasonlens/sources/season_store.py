@@ -17,6 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from seasonlens.sources.sinks import unsorted_seasons
+
 DELIVERIES = "season int, delivery string"
 
 
@@ -51,7 +53,8 @@ def deliver(lines: DataFrame, store: str) -> list[int | None]:
 
 def write_lines(lines: DataFrame, folder: str) -> list[int | None]:
     """Write ``lines`` to a new folder by season; returns the seasons found there."""
-    lines.write.partitionBy("season").parquet(folder)
+    with unsorted_seasons(lines.sparkSession):
+        lines.write.partitionBy("season").parquet(folder)
     written = lines.sparkSession.read.schema(lines.schema).parquet(folder)
     return sorted((row["season"] for row in written.select("season").distinct().collect()), key=lambda s: (s is None, s))
 

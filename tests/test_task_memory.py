@@ -4,8 +4,12 @@ from __future__ import annotations
 
 import os
 
+from pyspark.sql import DataFrameWriter
+
 from seasonlens.operators.quality import repeated_groups
 from seasonlens.plans import customer
+from seasonlens.sources.season_store import write_lines
+from seasonlens.sources.sinks import OPEN_SEASONS, replace_table
 
 
 def test_only_equal_rows_are_repeated(spark):
@@ -17,3 +21,19 @@ def test_only_equal_rows_are_repeated(spark):
 def test_top_choices_need_no_purchase_cube(spark, data_root):
     plan = customer.customer_top_choices(spark, os.path.join(data_root, "sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
     assert "sales_area" not in "".join(step for step in plan.splitlines() if "Relation" not in step)
+
+
+def test_seasons_are_written_without_sorting(spark, tmp_path, monkeypatch):
+    name = "spark.sql.maxConcurrentOutputFileWriters"
+    before, seen, write = spark.conf.get(name), [], DataFrameWriter.parquet
+
+    def spy(*args, **kwargs):
+        seen.append(int(spark.conf.get(name)))
+        write(*args, **kwargs)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", spy)
+    lines = spark.range(20).selectExpr("id", "int(id % 3) season")
+    replace_table(lines, str(tmp_path / "table"), "season")
+    assert write_lines(lines, str(tmp_path / "store")) == [0, 1, 2]
+    assert seen == [OPEN_SEASONS] * 2 and spark.conf.get(name) == before
+    assert spark.read.parquet(str(tmp_path / "table")).count() == 20
