@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import threading
 
 import pytest
 from pyspark.sql import functions as F
@@ -116,6 +117,20 @@ def test_backtests_know_nothing_of_later_seasons(spark, small):
     assert all(changed[s] == whole[s] for s in (2015, 2016, 2017))
 
 
+def test_backtests_fit_several_seasons_at_once(spark, small, monkeypatch):
+    started, together = [], threading.Event()
+
+    def fit(*args, **kwargs):
+        started.append(args)
+        if len(started) > 1:
+            together.set()
+        raise InterruptedError if together.wait(60) else TimeoutError
+
+    monkeypatch.setattr(model, "fit_retention", fit)
+    with pytest.raises(InterruptedError):
+        model.retention_backtest(tables.order_lines(spark, small), tables.contacts(spark, small), QUICK)
+
+
 def test_area_under_the_curve(spark):
     rows = [(1, 0.9, 1), (1, 0.5, 1), (1, 0.5, 0), (1, 0.1, 0), (1, 0.95, 0), (2, 0.3, 1), (2, 0.4, 1)]
     found = {r["season"]: tuple(r)[1:] for r in model.mops.auc_by_season(spark.createDataFrame(rows, "season int, score double, label int")).collect()}
