@@ -94,15 +94,18 @@ def season_profile(cube: DataFrame, kinds: tuple = PROFILE_KINDS, key: str = "cu
     return _item_totals(cube, F.array(*[_item(k) for k in kinds]), key).groupBy(key, "season").agg(*_choices(kinds))
 
 
-def season_facts(cube: DataFrame) -> DataFrame:
-    """All that the features need to know of a customer's season, in one pass over the purchase cube.
+def season_facts(bought: DataFrame) -> DataFrame:
+    """All that the features need to know of a customer's season, in one pass over purchases or their cube.
+
+    A customer's season is moved to one task as it is; item totals and choices follow there, so
+    the many items are never shuffled.
 
     Focus purchases: ``lines``, ``quantity``, distinct ``products`` and ``retailers`` and the
     choices of ``season_profile``; others: ``other_quantity`` and ``other_lines``.  A measure is
     NULL in a season without such purchases.
     """
     items = F.when(F.col("focus"), F.array(*[_item(k) for k in (*PROFILE_KINDS, "total")])).otherwise(F.array(_item("other")))
-    return _item_totals(cube, items, "customer_id").groupBy(*KEY).agg(
+    return _item_totals(bought.repartition(*KEY), items, "customer_id").groupBy(*KEY).agg(
         F.max(_on("total", F.col("n"))).alias("lines"),
         F.max(_on("total", F.col("qty"))).alias("quantity"),
         F.count(_on("product", F.lit(1))).alias("products"),

@@ -25,7 +25,7 @@ from seasonlens.operators import products as product_ops
 from seasonlens.operators.lifecycle import lifecycle_status, market_summary, status_summary
 from seasonlens.operators.lines import focus_lines, season_bounds
 from seasonlens.operators.joins import lookup_join
-from seasonlens.operators.cube import cube_totals, focus_part, other_part, purchase_cube
+from seasonlens.operators.cube import cube_totals, focus_part, other_part, purchase_cube, purchases
 from seasonlens.operators.panel import dense_panel
 from seasonlens.plans.customer import CustomerHistory
 from seasonlens.session import materialize, stored
@@ -86,10 +86,10 @@ def customer_feature_rows(
 
     One panel that reaches a season past the data holds the rows to train on and those to score.
     All of a customer's seasons lie side by side on it, so no feature needs a join.
+    Without a ``cube`` that other blocks read too, the lines are totalled directly.
     """
-    cube = cube if cube is not None else feature_cube(lines, season, settings)
-    first, last = season_bounds(focus_part(cube))
-    facts = stored(choices.season_facts(cube))
+    facts = stored(choices.season_facts(cube if cube is not None else purchases(_cut(lines, season), settings)))
+    first, last = season_bounds(facts.filter(F.col("lines").isNotNull()))
     panel = dense_panel(facts, "customer_id", first, last + 1, choices.PROFILE_COLUMNS)
     h = CustomerHistory(None, panel, first, last, settings, cube)
     rows = h.targets(details=True).filter(F.col("season") > last if scoring else F.col("season") <= last)

@@ -6,8 +6,12 @@ import os
 
 from pyspark.sql import DataFrameWriter
 
+from helpers import line, rows_by_key
+from seasonlens.operators.choices import season_facts
+from seasonlens.operators.cube import purchases
 from seasonlens.operators.quality import repeated_groups
 from seasonlens.plans import customer
+from seasonlens.sources.schemas import ORDER_LINES
 from seasonlens.sources.season_store import write_lines
 from seasonlens.sources.sinks import OPEN_SEASONS, replace_table
 
@@ -37,3 +41,12 @@ def test_seasons_are_written_without_sorting(spark, tmp_path, monkeypatch):
     assert write_lines(lines, str(tmp_path / "store")) == [0, 1, 2]
     assert seen == [OPEN_SEASONS] * 2 and spark.conf.get(name) == before
     assert spark.read.parquet(str(tmp_path / "table")).count() == 20
+
+
+def test_facts_of_a_season_take_one_shuffle(spark):
+    rows = [line("NE1", 2018, 5), line("NE1", 2018, 7, product="P2"), line("NE1", 2018, 2, group="Rapeseed"), line("NE1", 2019, 1)]
+    facts = season_facts(purchases(spark.createDataFrame(rows, ORDER_LINES)))
+    assert facts._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    found = rows_by_key(facts, "season")
+    assert [found[(2018,)][c] for c in ("lines", "quantity", "products", "other_quantity", "top_product")] == [2, 12.0, 2, 2.0, "P2"]
+    assert found[(2019,)]["other_lines"] is None
