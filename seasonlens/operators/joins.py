@@ -58,7 +58,8 @@ def weighted_join(
 
     ``keys`` maps columns of ``large`` to those of ``lookup``, which are dropped.  The column ``weight`` of
     ``lookup`` says how many rows of ``large`` may have its key.  Beyond ``broadcast_rows`` only rows
-    heavier than ``rows_per_copy`` are copied, so a wide lookup hardly grows.
+    heavier than ``rows_per_copy`` are copied, so a wide lookup hardly grows.  Each task holds
+    its part of the lookup in memory and lets the rows of ``large`` pass without sorting them.
     """
     match = [F.col(a) == F.col(b) for a, b in keys.items()]
     if lookup.count() < broadcast_rows:
@@ -68,4 +69,4 @@ def weighted_join(
     salt = F.pmod(F.xxhash64(*salt_by), F.coalesce(F.col("_copies"), F.lit(1))).cast("int")
     salted = large.join(F.broadcast(heavy), match, "left").withColumn("_salt", salt).drop("_copies", *keys.values())
     copied = lookup.withColumn("_copy", F.explode(F.sequence(F.lit(0), F.greatest(copies, F.lit(1)) - 1)))
-    return salted.join(copied, [*match, F.col("_salt") == F.col("_copy")], "left").drop("_salt", "_copy", *keys.values())
+    return salted.join(copied.hint("shuffle_hash"), [*match, F.col("_salt") == F.col("_copy")], "left").drop("_salt", "_copy", *keys.values())

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrameWriter
 from helpers import line, rows_by_key
 from seasonlens.operators.choices import season_facts
 from seasonlens.operators.cube import purchases
+from seasonlens.operators.joins import weighted_join
 from seasonlens.operators.quality import repeated_groups
 from seasonlens.plans import customer
 from seasonlens.sources.schemas import ORDER_LINES
@@ -50,3 +51,11 @@ def test_facts_of_a_season_take_one_shuffle(spark):
     found = rows_by_key(facts, "season")
     assert [found[(2018,)][c] for c in ("lines", "quantity", "products", "other_quantity", "top_product")] == [2, 12.0, 2, 2.0, "P2"]
     assert found[(2019,)]["other_lines"] is None
+
+
+def test_a_large_lookup_is_joined_without_sorting(spark):
+    large, lookup = spark.range(9).selectExpr("id", "id % 3 k"), spark.range(3).selectExpr("id name", "3 rows", "id * 2 twice")
+    joined = weighted_join(large, lookup, {"k": "name"}, "rows", ["id"], broadcast_rows=0)
+    plan = joined._jdf.queryExecution().executedPlan().toString()
+    assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan
+    assert sorted(r["twice"] for r in joined.collect()) == [0, 0, 0, 2, 2, 2, 4, 4, 4]
