@@ -95,30 +95,30 @@ def retailer_block(cube: DataFrame, first: int, last: int, lags: int, prefix: st
     return prefixed(block.join(other, ["retailer_id", "season"], "left"), prefix)
 
 
-def attach_blocks(
-    customers: DataFrame,
-    retailers: DataFrame | None,
-    products: DataFrame | None,
-    market: DataFrame | None,
-) -> DataFrame:
-    """Left-join the retailer, product and market blocks to customer rows.
-
-    The market block has one row per season and is broadcast.  The retailer and
-    product blocks may grow with the data, and a few retailers and products are the
-    top ones of very many customers, so they go through size-checked, salted
-    joins, which count them: pass stored tables.  A retailer is the top one of at most
-    the customers that it had in that season.
+def attach_retailers(customers: DataFrame, retailers: DataFrame) -> DataFrame:
+    """Left-join the stored retailer block to customer rows by their top retailer.
+
+    With many retailers this shuffles the customer rows, so they should still be narrow.  A
+    retailer is the top one of at most the customers that it had in that season.
+    """
+    return weighted_join(
+        customers,
+        retailers.withColumnRenamed("season", "RET_season"),
+        {"top_retailer": "RET_retailer_id", "season": "RET_season"},
+        "RET_customers_lag1",
+        ["customer_id", "season"],
+        broadcast_rows=100_000,
+    )
+
+
+def attach_blocks(customers: DataFrame, products: DataFrame | None, market: DataFrame | None) -> DataFrame:
+    """Left-join the product and market blocks to customer rows.
+
+    The market block has one row per season and is broadcast.  The product block may
+    grow with the data, and a few products are the top ones of very many customers, so it
+    goes through a size-checked, salted join, which counts it: pass a stored table.
     """
     out = customers
-    if retailers is not None:
-        out = weighted_join(
-            out,
-            retailers.withColumnRenamed("season", "RET_season"),
-            {"top_retailer": "RET_retailer_id", "season": "RET_season"},
-            "RET_customers_lag1",
-            ["customer_id", "season"],
-            broadcast_rows=100_000,
-        )
     if products is not None:
         shifted = products.withColumn("PROD_season", (F.col("season") + 1).cast("int")).drop("season")
         out = lookup_join(

@@ -13,6 +13,7 @@ before the target instead, which is fully known when scoring.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -79,27 +80,60 @@ def feature_cube(lines: DataFrame, season: int | None, settings: Settings = DEFA
     return stored(purchase_cube(_cut(lines, season), settings))
 
 
+@dataclass
+class Purchases:
+    """What training and scoring tables of the same lines are both built from, stored once.
+
+    ``retailers`` describes them up to the season after ``last``, the latest one.
+    """
+
+    last: int
+    cube: DataFrame
+    facts: DataFrame
+    retailers: DataFrame
+
+
+def stored_purchases(lines: DataFrame, season: int | None, settings: Settings = DEFAULT) -> Purchases:
+    """The purchases up to ``season`` (default: all) by cube key, by customer and season, and as retailer features."""
+    cube = feature_cube(lines, season, settings)
+    facts = stored(choices.season_facts(cube))
+    first, last = _focus_bounds(facts)
+    return Purchases(last, cube, facts, stored(fops.retailer_block(cube, first, last + 1, settings.lags)))
+
+
+def _focus_bounds(facts: DataFrame) -> tuple[int, int]:
+    return season_bounds(facts.filter(F.col("lines").isNotNull()))
+
+
 def customer_feature_rows(
-    lines: DataFrame, season: int | None, scoring: bool, settings: Settings, quartiles=None, cube: DataFrame | None = None, fit_before: int | None = None
+    facts: DataFrame,
+    scoring: bool,
+    settings: Settings,
+    quartiles=None,
+    fit_before: int | None = None,
+    attach: Callable[[DataFrame], DataFrame] | None = None,
 ):
-    """Customer block with choices, territory, timing, non-focus history and size band.
+    """Customer block with choices, territory, timing, non-focus history and size band, from stored season facts.
 
     One panel that reaches a season past the data holds the rows to train on and those to score.
     All of a customer's seasons lie side by side on it, so no feature needs a join.
-    Without a ``cube`` that other blocks read too, the lines are totalled directly.
+    ``attach`` adds columns to the rows while they hold just the history that the features
+    are computed from; these columns come last.
     """
-    facts = stored(choices.season_facts(cube if cube is not None else purchases(_cut(lines, season), settings)))
-    first, last = season_bounds(facts.filter(F.col("lines").isNotNull()))
+    first, last = _focus_bounds(facts)
     panel = dense_panel(facts, "customer_id", first, last + 1, choices.PROFILE_COLUMNS)
-    h = CustomerHistory(None, panel, first, last, settings, cube)
+    h = CustomerHistory(None, panel, first, last, settings)
     rows = h.targets(details=True).filter(F.col("season") > last if scoring else F.col("season") <= last)
-    block = fops.customer_block(rows, settings.lags, (*choices.PROFILE_COLUMNS, "non_focus_qty", "non_focus_lines"))
+    wider = attach(rows) if attach else rows
+    added = [c for c in wider.columns if c not in rows.columns]
+    block = fops.customer_block(wider, settings.lags, (*choices.PROFILE_COLUMNS, "non_focus_qty", "non_focus_lines", *added))
     if quartiles is None:
         # Last season's quantity of a target row is the quantity of the season before.
         known = facts.filter((F.col("season") >= first) & (F.col("quantity") > 0))
         fitted = known.filter(F.col("season") + 1 <= (last if fit_before is None else min(last, fit_before - 1)))
         quartiles = choices.quartiles(fitted.select(F.col("quantity").cast("double").alias("q")), "q")
-    return choices.size_band(block, "qty_lag1", bounds=quartiles), h, quartiles
+    banded = choices.size_band(block, "qty_lag1", bounds=quartiles)
+    return banded.select(*[c for c in banded.columns if c not in added], *added), h, quartiles
 
 
 def build_features(
@@ -111,29 +145,32 @@ def build_features(
     spec: FeatureSpec | None = None,
     contact_lag: int = 0,
     fit_before: int | None = None,
+    bought: Purchases | None = None,
 ) -> tuple[DataFrame, FeatureSpec]:
     """The full feature table (training or scoring) and the spec a scoring build must reuse.
 
     With ``fit_before``, quartiles and flag vocabulary come from target seasons before it.
-    Training and scoring tables have the same columns.
+    Training and scoring tables have the same columns.  ``bought`` passes the stored
+    purchases of ``lines`` up to ``season`` if another table was built from them.
     """
     spec = spec or FeatureSpec()
-    cube = feature_cube(lines, season, settings)
-    block, h, quartiles = customer_feature_rows(lines, season, scoring, settings, spec.quartiles, cube, fit_before)
-    last = h.last + (1 if scoring else 0)
-    retailers = stored(fops.retailer_block(h.cube, h.first, last, settings.lags))
+    bought = bought or stored_purchases(lines, season, settings)
+    vocabulary = spec.flags
+    if vocabulary is None:
+        vocabulary = flag_vocabulary(contacts, settings, None if fit_before is None else fit_before - contact_lag)
+
+    def attach(rows: DataFrame) -> DataFrame:
+        return fops.attach_retailers(attach_flags(rows, contacts, vocabulary, contact_lag, settings), bought.retailers)
+
+    block, h, quartiles = customer_feature_rows(bought.facts, scoring, settings, spec.quartiles, fit_before, attach)
     products = fops.prefixed(
-        product_ops.product_lifecycle(cube_totals(h.focus, "product"), h.first, h.last, settings).drop("quantity", "top_quantity"),
+        product_ops.product_lifecycle(cube_totals(focus_part(bought.cube), "product"), h.first, h.last, settings).drop("quantity", "top_quantity"),
         "PROD_",
     )
     products = stored(products)
     known = h.panel.filter(F.col("season") <= h.last)
     market = fops.prefixed(market_summary(status_summary(lifecycle_status(known), h.first + 1, h.last)), "MKT_")
-    vocabulary = spec.flags
-    if vocabulary is None:
-        vocabulary = flag_vocabulary(contacts, settings, None if fit_before is None else fit_before - contact_lag)
-    flagged = attach_flags(block, contacts, vocabulary, contact_lag, settings)
-    table = fops.fill_missing(fops.attach_blocks(flagged, retailers, products, market))
+    table = fops.fill_missing(fops.attach_blocks(block, products, market))
     return table.select(*[F.col(f"`{c}`") for c in table.columns if c != FLAGS], FLAGS), FeatureSpec(quartiles, vocabulary)
 
 
@@ -143,7 +180,8 @@ def _inputs(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
 
 def customer_features(spark: SparkSession, root: str, settings: Settings = DEFAULT) -> DataFrame:
     """Full customer feature block per customer and target season (missing values kept)."""
-    block, _, _ = customer_feature_rows(tables.order_lines(spark, root), None, False, settings)
+    facts = stored(choices.season_facts(purchases(tables.order_lines(spark, root), settings)))
+    block, _, _ = customer_feature_rows(facts, False, settings)
     return block
 
 

@@ -141,3 +141,11 @@ def test_one_customer_is_enough(spark, tmp_tables):
     root = write_tables(spark, tmp_tables, order_lines=[line("NE1", 2018, 1), line("NE1", 2019, 1)], contacts=[contact("NE1", "bad")])
     (row,) = features.training_table(spark, root).collect()
     assert (row["label"], row[features.FLAGS]["indices"]) == (1, [])
+
+
+def test_retailers_are_joined_to_narrow_customer_rows(spark, small, monkeypatch):
+    seen, attach = [], features.fops.attach_retailers
+    monkeypatch.setattr(features.fops, "attach_retailers", lambda rows, retailers: seen.append(rows) or attach(rows, retailers))
+    table = features.training_table(spark, small, 2018)
+    assert {"qty_mean", "peak_share_lag1", "RET_qty_mean"} <= set(table.columns)
+    assert not {"qty_mean", "peak_share_lag1"} & set(seen[0].columns)
