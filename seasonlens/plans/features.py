@@ -160,7 +160,8 @@ def build_features(
         vocabulary = flag_vocabulary(contacts, settings, None if fit_before is None else fit_before - contact_lag)
 
     def attach(rows: DataFrame) -> DataFrame:
-        return fops.attach_retailers(attach_flags(rows, contacts, vocabulary, contact_lag, settings), bought.retailers)
+        retailers = bought.retailers.filter(F.col("season") > bought.last if scoring else F.col("season") <= bought.last)
+        return fops.attach_retailers(attach_flags(rows, contacts, vocabulary, contact_lag, settings), retailers)
 
     block, h, quartiles = customer_feature_rows(bought.facts, scoring, settings, spec.quartiles, fit_before, attach)
     products = fops.prefixed(

@@ -151,6 +151,13 @@ def test_retailers_are_joined_to_narrow_customer_rows(spark, small, monkeypatch)
     assert not {"qty_mean", "peak_share_lag1"} & set(seen[0].columns)
 
 
+def test_scoring_joins_retailers_of_its_season_alone(spark, small, monkeypatch):
+    seen, attach = [], features.fops.attach_retailers
+    monkeypatch.setattr(features.fops, "attach_retailers", lambda rows, retailers: seen.append(retailers) or attach(rows, retailers))
+    features.scoring_table(spark, small, 2018)
+    assert [r["season"] for r in seen[0].select("season").distinct().collect()] == [2019]
+
+
 def test_a_first_prediction_reads_the_purchases_once(spark, small, tmp_path, monkeypatch):
     built, cube = [], features.feature_cube
     monkeypatch.setattr(features, "feature_cube", lambda *args: built.append(args) or cube(*args))
