@@ -131,6 +131,19 @@ def test_backtests_fit_several_seasons_at_once(spark, small, monkeypatch):
         model.retention_backtest(tables.order_lines(spark, small), tables.contacts(spark, small), QUICK)
 
 
+def test_trees_take_no_more_tasks_than_their_rows_need(spark, monkeypatch):
+    seen = []
+
+    class Fit:
+        def fit(self, rows):
+            seen.append((rows.count(), rows.rdd.getNumPartitions()))
+
+    monkeypatch.setattr(model.mops, "gbt_pipeline", lambda *_: Fit())
+    model.mops.fit(spark.range(300, numPartitions=40).selectExpr("id x", "id % 2 label"), ["x"])
+    assert seen == [(300, 1)]
+    assert [model.mops.fit_tasks(rows, 12) for rows in (0, 25_000, 2_000_000, 20_000_000)] == [1, 3, 12, 100]
+
+
 def test_area_under_the_curve(spark):
     rows = [(1, 0.9, 1), (1, 0.5, 1), (1, 0.5, 0), (1, 0.1, 0), (1, 0.95, 0), (2, 0.3, 1), (2, 0.4, 1)]
     found = {r["season"]: tuple(r)[1:] for r in model.mops.auc_by_season(spark.createDataFrame(rows, "season int, score double, label int")).collect()}
