@@ -64,16 +64,17 @@ def _on(kind: str, value: Column) -> Column:
 
 
 def _choices(kinds: tuple) -> list[Column]:
+    # A choice and its quantity come out of one maximum: texts make an aggregation sort its rows
+    # and copy what it keeps, so it should keep little.
     aggs: list[Column] = []
     for kind, name in (("product", "top_product"), ("retailer", "top_retailer"), ("month", "top_month")):
         if kind in kinds:
-            top = F.max_by(_on(kind, F.col("item")), _on(kind, F.struct("qty", "item")))
-            aggs.append((top.cast("int") if kind == "month" else top).alias(name))
-            aggs.append(F.max(_on(kind, F.col("qty"))).alias(f"{name}_qty"))
+            top = F.max(_on(kind, F.struct("qty", "item")))
+            aggs.append((top["item"].cast("int") if kind == "month" else top["item"]).alias(name))
+            aggs.append(top["qty"].alias(f"{name}_qty"))
     for kind, name in (("region", "home_region"), ("area", "home_area")):
         if kind in kinds:
-            order = F.struct((-F.col("n")).alias("m"), F.col("item").alias("i"))
-            aggs.append(F.min_by(_on(kind, F.col("item")), _on(kind, order)).alias(name))
+            aggs.append(F.min(_on(kind, F.struct((-F.col("n")).alias("m"), F.col("item").alias("i"))))["i"].alias(name))
     if "timing" in kinds:
         days = F.nullif(F.max(_on("timing", F.col("n"))), F.lit(0)).cast("double")
         aggs.append(F.try_divide(F.max(_on("timing", F.col("qty"))), days).alias("mean_day"))

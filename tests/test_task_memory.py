@@ -53,6 +53,15 @@ def test_facts_of_a_season_take_one_shuffle(spark):
     assert found[(2019,)]["other_lines"] is None
 
 
+def test_a_choice_and_its_quantity_take_one_maximum(spark):
+    rows = [line("NE1", 2018, 5, retailer="R1"), line("NE1", 2018, 5, product="P2", retailer="R1"), line("NE1", 2018, 7, product="P3", retailer=None, date="?")]
+    facts = season_facts(purchases(spark.createDataFrame(rows, ORDER_LINES)))
+    plan = facts._jdf.queryExecution().optimizedPlan().toString()
+    assert "max_by" not in plan and "min_by" not in plan
+    (found,) = facts.collect()
+    assert [found[c] for c in ("top_product", "top_product_qty", "top_retailer", "top_retailer_qty", "top_month", "top_month_qty")] == ["P3", 7.0, "R1", 10.0, 1, 10.0]
+
+
 def test_a_large_lookup_is_joined_without_sorting(spark):
     large, lookup = spark.range(9).selectExpr("id", "id % 3 k"), spark.range(3).selectExpr("id name", "3 rows", "id * 2 twice")
     joined = weighted_join(large, lookup, {"k": "name"}, "rows", ["id"], broadcast_rows=0)
