@@ -52,17 +52,22 @@ class FeatureSpec:
     flags: DataFrame | None = None
 
 
-def flag_vocabulary(contacts: DataFrame, settings: Settings = DEFAULT, before: int | None = None) -> DataFrame:
-    """(channel, label, place) of all labels of customer contacts, of seasons before ``before`` if given; a stored table."""
-    customer = contact_ops.customer_contacts(contacts, settings)
-    if before is not None:
-        customer = customer.filter(F.col("season") < before)
-    return materialize(contact_ops.flag_vocabulary(contact_ops.occurrences(customer, settings)))
+def customer_flags(contacts: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
+    """Distinct (customer, season, channel, label) of customer contacts."""
+    return contact_ops.contact_flags(contact_ops.customer_contacts(contacts, settings), settings)
 
 
-def attach_flags(rows: DataFrame, contacts: DataFrame, vocabulary: DataFrame, contact_lag: int, settings: Settings = DEFAULT) -> DataFrame:
-    """``rows`` with a sparse vector of the contact labels ``contact_lag`` seasons before their target season."""
-    flags = contact_ops.contact_flags(contact_ops.customer_contacts(contacts, settings), settings)
+def flag_vocabulary(contacts: DataFrame, settings: Settings = DEFAULT, before: int | None = None, flags: DataFrame | None = None) -> DataFrame:
+    """(channel, label, place) of all labels of customer contacts, of seasons before ``before`` if given; a stored table.
+
+    ``flags`` passes the customers' flags if they are stored already.
+    """
+    known = customer_flags(contacts, settings) if flags is None else flags
+    return materialize(contact_ops.flag_vocabulary(known if before is None else known.filter(F.col("season") < before)))
+
+
+def attach_flags(rows: DataFrame, flags: DataFrame, vocabulary: DataFrame, contact_lag: int) -> DataFrame:
+    """``rows`` with a sparse vector of the customer's ``flags`` from ``contact_lag`` seasons before their target season."""
     places = contact_ops.flag_places(flags, vocabulary).withColumn("season", (F.col("season") + contact_lag).cast("int"))
     size = (vocabulary.agg(F.max("place")).first()[0] or 0) + 1
     # One row per customer, so that the join keeps the customers' rows where their panel put them.
@@ -155,13 +160,14 @@ def build_features(
     """
     spec = spec or FeatureSpec()
     bought = bought or stored_purchases(lines, season, settings)
-    vocabulary = spec.flags
+    flags, vocabulary = customer_flags(contacts, settings), spec.flags
     if vocabulary is None:
-        vocabulary = flag_vocabulary(contacts, settings, None if fit_before is None else fit_before - contact_lag)
+        flags = stored(flags)  # cleaning labels is slow, and both the vocabulary and the rows need them
+        vocabulary = flag_vocabulary(contacts, settings, None if fit_before is None else fit_before - contact_lag, flags)
 
     def attach(rows: DataFrame) -> DataFrame:
         retailers = bought.retailers.filter(F.col("season") > bought.last if scoring else F.col("season") <= bought.last)
-        return fops.attach_retailers(attach_flags(rows, contacts, vocabulary, contact_lag, settings), retailers)
+        return fops.attach_retailers(attach_flags(rows, flags, vocabulary, contact_lag), retailers)
 
     block, h, quartiles = customer_feature_rows(bought.facts, scoring, settings, spec.quartiles, fit_before, attach)
     products = fops.prefixed(

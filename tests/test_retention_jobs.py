@@ -59,6 +59,13 @@ def test_contact_flags_are_one_vector(spark, small):
         assert {vocabulary[i] for i in flags["indices"]} == wanted.get((r["customer_id"], r["season"]), set())
 
 
+def test_contact_labels_are_cleaned_once(spark, small, monkeypatch):
+    cleaned, occurrences = [], features.contact_ops.occurrences
+    monkeypatch.setattr(features.contact_ops, "occurrences", lambda *args, **kwargs: cleaned.append(args) or occurrences(*args, **kwargs))
+    features.training_table(spark, small, 2018)
+    assert len(cleaned) == 1
+
+
 def test_a_stopped_training_leaves_the_old_model(spark, small, tmp_path, monkeypatch):
     lines, log, out = tables.order_lines(spark, small), tables.contacts(spark, small), str(tmp_path / "out")
     table, spec = model.build_features(lines, log, 2019, fit_before=2019)
